@@ -37,19 +37,25 @@ class ChannelMapper:
     small configuration table, checked and broadcast to every task.
     """
 
-    def __init__(self, mapping: DataFrame, normalize_keys: bool = True):
+    def __init__(self, mapping: DataFrame, normalize_keys: bool = True, max_rules: int = 10_000):
         self.normalize_keys = normalize_keys
-        rules = mapping_rules(mapping, normalize_keys)
-        rows = rules.filter(F.col("key") == OTHER_KEY).limit(1).collect()
-        if not rows:
+        rules = mapping_rules(mapping, normalize_keys).select("key", *MAPPED)
+        # One read resolves the size check and the fallback row; a rule set
+        # that fits is re-created as a local table and broadcast.
+        rows = rules.limit(max_rules + 1).collect()
+        small = len(rows) <= max_rules
+        others = [r for r in rows if r["key"] == OTHER_KEY] if small else rules.filter(
+            F.col("key") == OTHER_KEY
+        ).limit(1).collect()
+        if not others:
             raise ValueError("channel mapping has no 'other' row to fall back on")
-        self.other = rows[0].asDict()
-        self.rules = bounded_broadcast(
-            rules.select(
-                F.col("key").alias("_map_key"),
-                *[F.col(c).alias(f"_map_{c}") for c in MAPPED],
-            )
+        self.other = others[0].asDict()
+        if small:
+            rules = mapping.sparkSession.createDataFrame(rows, rules.schema)
+        renamed = rules.select(
+            F.col("key").alias("_map_key"), *[F.col(c).alias(f"_map_{c}") for c in MAPPED]
         )
+        self.rules = F.broadcast(renamed) if small else renamed
 
     def apply(self, df: DataFrame, source_col: str, null_as: str | None = None) -> DataFrame:
         """Add channel_name, channel_group, is_paid and mapped_medium.

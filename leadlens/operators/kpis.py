@@ -47,7 +47,8 @@ def daily_channel_kpis(wh: Warehouse) -> DataFrame:
     both = _spend_by_channel_day(wh).join(
         _leads_by_channel_day(wh), ["date_key", "channel_name"], "full_outer"
     )
-    dates = bounded_broadcast(
+    # The calendar has one row per day, so its size is bounded by its span.
+    dates = F.broadcast(
         wh.dim_date.select("date_key", "full_date", "week_start_date", "month_start_date")
     )
     chans = bounded_broadcast(wh.dim_channel.select("channel_name", "channel_group", "is_paid"))

@@ -130,10 +130,18 @@ def campaign_members(master: DataFrame, channels: DataFrame) -> DataFrame:
     """
     names = channels.select("channel_name")
     unknown = master.join(names, master["platform"] == names["channel_name"], "left_anti")
-    bad = [r["platform"] for r in unknown.select("platform").distinct().limit(20).collect()]
+    findings = (
+        unknown.select(F.lit("platform").alias("kind"), F.col("platform").alias("value")).distinct().limit(20)
+        .unionByName(
+            channels.filter(F.col("channel_name") == OTHER_CHANNEL)
+            .select(F.lit("other").alias("kind"), F.col("channel_name").alias("value")).limit(1)
+        )
+        .collect()
+    )
+    bad = sorted(r["value"] for r in findings if r["kind"] == "platform")
     if bad:
-        raise DimensionError(f"campaign platforms with no channel: {sorted(bad)}")
-    if channels.filter(F.col("channel_name") == OTHER_CHANNEL).limit(1).count() == 0:
+        raise DimensionError(f"campaign platforms with no channel: {bad}")
+    if not any(r["kind"] == "other" for r in findings):
         raise DimensionError("channel 'Other' is missing")
     spark = master.sparkSession
     extra = spark.createDataFrame(
@@ -433,8 +441,29 @@ def annotate_touches(touches: DataFrame, annotated_leads: DataFrame, cal: Calend
 
 
 def annotate_spend(spend: DataFrame, cal: Calendar) -> DataFrame:
-    """Staged spend with its rules; only the earliest-landed row of a campaign-day loads."""
-    ranked = spend.withColumn("_day_rank", F.row_number().over(_campaign_day_window()))
+    """Staged spend with its rules; only the earliest-landed row of a campaign-day loads.
+
+    Built from aggregates alone, so a campaign-day sent many times (even a
+    large share of all rows) is reduced map-side instead of sorted in one
+    task: identical rows collapse to a count, the earliest distinct row per
+    campaign-day is a minimum, and the rows are then re-expanded so every
+    repeat is still refused once.
+    """
+    cols = spend.columns
+    keys = ["campaign_id", "date_key"]
+    order = ["ingested_at", "impressions", "clicks", "spend_inr"]
+    copies = spend.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    firsts = copies.groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys]).agg(
+        F.min(F.struct(*order)).alias("_first")
+    )
+    j = copies.join(firsts, [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys], "inner").select(
+        *cols, "_copies", "_first"
+    )
+    is_first = F.struct(*order) == F.col("_first")
+    kept = j.filter(is_first).select(*cols, F.lit(1).alias("_day_rank"))
+    repeats = F.when(is_first, F.col("_copies") - 1).otherwise(F.col("_copies"))
+    dups = j.select(*cols, F.explode(F.array_repeat(F.lit(2), repeats.cast("int"))).alias("_day_rank"))
+    ranked = kept.unionByName(dups)
     return ranked.withColumn(RULES, _failed(spend_rules(cal))).drop("_day_rank")
 
 
@@ -476,16 +505,6 @@ def validate(staged: StagedWarehouse) -> ValidatedFacts:
     return ValidatedFacts(passing(leads), passing(touches), passing(spend), quarantine)
 
 
-def _campaign_day_window():
-    from pyspark.sql import Window
-
-    # A campaign-day holds a handful of restatements, so this window's
-    # partitions stay small even for the busiest campaign.
-    return Window.partitionBy("campaign_id", "date_key").orderBy(
-        "ingested_at", "impressions", "clicks", "spend_inr"
-    )
-
-
 def loaded_warehouse(staged: StagedWarehouse, checked: ValidatedFacts | None = None) -> Warehouse:
     """The warehouse as the load writes it: dimensions plus loaded facts."""
     holder: dict[str, ValidatedFacts] = {}
