@@ -84,3 +84,25 @@ def test_planted_defects_are_found(spark, mid_dir):
     v = validate(staged(spark, mid_dir))
     rules = {r["rule"] for r in v.quarantine.select("rule").distinct().collect()}
     assert {"invalid_stage", "touch_date_outside_calendar", "duplicate_campaign_day"} <= rules
+
+
+def test_campaign_day_repeats(spark):
+    # Made-up spend rows: one campaign-day sent three times identically and
+    # once restated later; only one row of it loads, every other is refused.
+    from decimal import Decimal
+
+    from leadlens.operators.warehouse import Calendar, annotate_spend, passing, refused
+
+    rows = [(20260105, "C1", 10, 1, Decimal("5.00"), "2026-01-06 00:00:00")] * 3 + [
+        (20260105, "C1", 12, 2, Decimal("6.00"), "2026-01-09 00:00:00"),
+        (20260106, "C1", 10, 20, Decimal("5.00"), "2026-01-07 00:00:00"),
+    ]
+    spend = spark.createDataFrame(
+        rows, "date_key int, campaign_id string, impressions bigint, clicks bigint, spend_inr decimal(12,2), ts string"
+    ).selectExpr("*", "cast(ts as timestamp) as ingested_at").drop("ts")
+    annotated = annotate_spend(spend, Calendar())
+    assert annotated.count() == 5
+    loaded = passing(annotated).collect()
+    assert [(r["date_key"], r["impressions"]) for r in loaded] == [(20260105, 10)]
+    rules = sorted(r["rule"] for r in refused(annotated, "fact_spend").collect())
+    assert rules == ["clicks_exceed_impressions"] + ["duplicate_campaign_day"] * 3
