@@ -221,8 +221,11 @@ def constraint_violations(wh: Warehouse) -> DataFrame:
             )
         )
 
+    # Row rules of one table are counted together in a single scan.
+    row_rules: dict[str, list[tuple[str, str, F.Column]]] = {}
+
     def row_rule(tbl: str, kind: str, rule: str, df: DataFrame, cond: F.Column) -> None:
-        add(tbl, kind, rule, df.agg(F.count_if(F.coalesce(cond, F.lit(False))).alias("violations")))
+        row_rules.setdefault(tbl, []).append((kind, rule, F.coalesce(cond, F.lit(False))))
 
     primary = {
         "dim_date": ["date_key"], "dim_stage": ["stage_key"], "dim_channel": ["channel_key"],
@@ -292,6 +295,21 @@ def constraint_violations(wh: Warehouse) -> DataFrame:
         df = getattr(wh, tbl)
         for c, width in limits.items():
             row_rule(tbl, "width", f"{c}_over_{width}", df, F.length(c) > width)
+    for tbl, rules in row_rules.items():
+        counts = getattr(wh, tbl).agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
+        rows = F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(kind).alias("rule_type"), F.lit(rule).alias("rule"), F.col(f"r{i}").alias("violations"))
+                    for i, (kind, rule, _) in enumerate(rules)
+                ]
+            )
+        )
+        parts.append(
+            counts.select(rows.alias("x")).select(
+                F.lit(tbl).alias("tbl"), "x.rule_type", "x.rule", F.col("x.violations").cast("bigint").alias("violations")
+            )
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
