@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import decontamination, near_duplicates, nearest, packing, secret_scan, toxicity
+from leadlens.llm import decontamination, language_id, near_duplicates, nearest, packing, secret_scan, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +52,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = _table(spark, folder, "embeddings")
     return nearest.nearest(spark, vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = _table(spark, folder, "documents")
+    found = language_id.identify(spark, docs, docs.where(_fold(3) != 1))
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
