@@ -89,6 +89,7 @@ def read_extract(
             raw = (
                 spark.read.option("header", True)
                 .option("escape", '"')
+                .option("multiLine", True)
                 .option("inferSchema", False)
                 .option("mode", "PERMISSIVE")
                 .csv(path)

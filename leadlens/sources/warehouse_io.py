@@ -28,7 +28,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     try:
         marks = spark.read.schema("version long").json(f"{root.rstrip('/')}/{COMMITS}/*")
         return sorted(int(r["version"]) for r in marks.select("version").distinct().collect())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 
@@ -83,7 +85,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame
     out = df.toDF(*[c.lower() for c in df.columns])
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode("overwrite").options(**exact).csv(path)
     return out
 
 
