@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import decontamination, language_id, near_duplicates, nearest, packing, personal_data, secret_scan, toxicity
+from leadlens.llm import decontamination, language_id, licences, near_duplicates, nearest, packing, personal_data, repeated_passages, secret_scan, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,6 +30,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(spark, _table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents hold."""
+    left = repeated_passages.without_repeats(spark, _table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the class of its near duplicates."""
     return near_duplicates.near_duplicates(spark, _table(spark, folder, "documents"))
@@ -54,6 +60,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.nearest(spark, vectors.where("vec_id % 100 = 0"), vectors)
 
 
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents, with their families."""
+    return licences.find_licences(spark, _table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from two thirds of them."""
     docs = _table(spark, folder, "documents")
