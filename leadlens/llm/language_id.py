@@ -1,22 +1,24 @@
 """Identify languages with a small convolutional network over bytes.
 
 Filters of several widths slide over fixed-length windows of a text's bytes; their
-maxima feed a softmax.  The network is trained in numpy on a bounded labelled sample
-and applied to every window of every text; a text's answer is the mean over its
-windows.  Null texts and texts without a letter are ``und`` with score 0.
+maxima feed a softmax.  The network is trained in numpy and applied to every window of
+every text; a text's answer is the mean over its windows.  It learns from at most
+``TEXTS`` distinct texts of each language, and from equally many windows of each, so
+neither copies nor frequent languages crowd out a rare one.  Null texts and texts
+without a letter are ``und`` with score 0.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlens.llm.text_arrays import bounded, flat_text
 
 WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 12
-TRAINING_TEXTS, TRAINING_WINDOWS = 2000, 8000  # bounds of the labelled sample
+TEXTS, TRAINING_WINDOWS = 500, 2000  # of each language in the labelled sample
 Tables = list[np.ndarray]
 
 
@@ -92,16 +94,31 @@ def _apply(shared):
     return run
 
 
+def training_sample(labelled: DataFrame) -> DataFrame:
+    """The ``TEXTS`` distinct texts of each language with the smallest hashes."""
+    rows = labelled.select("lang", "text", F.xxhash64("text").alias("h"))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("h").alias("n"))
+    # Hashes spread evenly, so this leaves about three times the texts needed, whatever the
+    # size of the language, and only these are sorted.
+    near = rows.join(F.broadcast(sizes), "lang").where(F.col("h") / 2.0**64 + 0.5 <= 3.0 * TEXTS / F.col("n"))
+    order = Window.partitionBy("lang").orderBy("h")
+    return near.dropDuplicates(["lang", "h"]).withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS).drop("place")
+
+
 def identify(spark: SparkSession, docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """doc_id, lang_pred and score of each document, learned from ``labelled`` text and lang."""
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     docs = docs.select(F.col("doc_id").cast("long"), "text", lettered.alias("lettered"))
-    chosen = labelled.where("lang is not null").where(lettered).select("lang", "text", F.xxhash64("text").alias("h"))
-    sample = chosen.orderBy("h").limit(TRAINING_TEXTS).collect()
+    sample = training_sample(labelled.where("lang is not null").where(lettered)).orderBy("lang", "h").collect()
     names = sorted({r.lang for r in sample})
     if not names:
         return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     x, row = windows(*flat_text(pa.array([r.text for r in sample], pa.string())))
-    picked = np.random.default_rng(3).permutation(len(x))[:TRAINING_WINDOWS]
-    tables, weights = train(x[picked], np.array([names.index(r.lang) for r in sample])[row[picked]], len(names))
+    y = np.array([names.index(r.lang) for r in sample])[row]
+    rng, picked = np.random.default_rng(3), []
+    for k in range(len(names)):
+        own = rng.permutation(np.flatnonzero(y == k))
+        picked.append(np.resize(own, TRAINING_WINDOWS))  # repeats the windows of a rare language
+    picked = np.concatenate(picked)
+    tables, weights = train(x[picked], y[picked], len(names))
     return docs.mapInArrow(_apply(spark.sparkContext.broadcast((tables, weights, names))), "doc_id long, lang_pred string, score double")
