@@ -1,9 +1,9 @@
 """Score documents for toxicity after undoing obfuscated spelling.
 
 A character trigram model is counted over the whole corpus.  Words with digits or
-symbols among letters, stretched letters or letters set apart become lattices of
-possible readings, and a Viterbi search picks the likeliest reading under that
-model.  Words and word beginnings that labelled toxic documents hold far more often
+symbols that can stand for letters, stretched letters or letters set apart become
+lattices of possible readings, and a Viterbi search picks the likeliest reading under
+that model.  Words of any length and word beginnings that labelled toxic documents hold far more often
 than clean ones form a lexicon; a logistic model turns a document's matches into a
 score.  Null and empty texts have no matches and get the lowest score.
 """
@@ -24,8 +24,8 @@ EVIDENCE = 24.0  # least likelihood-ratio statistic of a lexicon entry
 CACHED_WORDS = 300_000  # memory bound of a worker's cache; results don't depend on it
 READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "l", "+": "t"}
 SWAP, SKIP, UNREAD = 1.0, 0.5, 6.0  # costs of a substituted, a dropped and a dropped but readable character
-_ODD = re.compile(r"[^\W\d_][^\w\s]*[\d@$!|+._*\-]+[^\W\d_]|[\d@$!|+][^\W\d_]{2}|[^\W\d_]{2}[\d@$|+]$|([^\W\d_])\1\1")
-_SPACED = re.compile(r"(?<!\w)[\w@$!|+](?:[ ._*\-][\w@$!|+]){3,}(?!\w)")
+_ODD = re.compile(rf"[{re.escape(''.join(READINGS))}]|[^\W\d_][^\w\s]*[\d._*\-]+[^\W\d_]|([^\W\d_])\1\1")
+_SPACED = re.compile(r"(?<!\w)[\w@$!|+](?:[ ._*\-][\w@$!|+]){2,}(?!\w)")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -72,8 +72,9 @@ def restore(word: str, model: np.ndarray) -> str:
 def _features(word: str, model: np.ndarray) -> frozenset[str]:
     parts = _LETTERS.findall(word)
     if _ODD.search(word):
-        parts.append(restore(word, model))
-    return frozenset(f for p in parts if len(p) > 3 for f in (p, *(p[:n] + "~" for n in (4, 5, 6) if len(p) >= n)))
+        # Numbers are read too, but as features of their own: 455 is seldom meant as a word.
+        parts.append(restore(word, model) if parts else "=" + restore(word, model))
+    return frozenset(f for p in parts if p.strip("=") for f in (p, *(p[:n] + "~" for n in (4, 5, 6) if len(p) >= n)))
 
 
 def _texts(batches, model):
