@@ -2,9 +2,10 @@
 
 Words become templates: numbers, capitalised names and units turn into typed
 placeholders.  Windows of template words are looked up in a hash table of the
-benchmark's windows, which comes in blocks of bounded size.  Within a document the
-values in an item's slots must map one to one, so a question asked anew with other
-values matches and a chance likeness of templates does not.
+benchmark's windows, which comes in blocks of bounded size.  Matches that follow each
+other in both the item and the document add up, so inserted, lost or changed words only
+cost the windows around them.  Names must map one to one over all of them; numbers and
+units may take any value in each slot.
 
 Null and empty texts match nothing.  Items shorter than a window are matched whole.
 """
@@ -22,7 +23,14 @@ WINDOW = 8
 LEAST_WORDS = 13  # covered words of an item, or the whole item if it is shorter
 ITEMS_PER_BLOCK = 20_000
 CACHED_WORDS = 400_000  # memory bound of a worker's cache; results don't depend on it
-UNITS = frozenset("mm cm m km g kg mg ml l s ms min h hour hours minute minutes day days % usd eur $ €".split())
+UNITS = frozenset(
+    """mm cm m km millimetre millimetres centimetre centimetres metre metres meter meters kilometre kilometres kilometer
+    kilometers inch inches ft foot feet yard yards mile miles mph kmh km/h m/s mg g kg gram grams kilogram kilograms ton tons
+    tonne tonnes oz ounce ounces lb lbs pound pounds ml cl l litre litres liter liters pint pints gallon gallons ms s sec second
+    seconds min minute minutes h hr hrs hour hours day days week weeks month months year years decade decades % percent usd eur
+    gbp inr $ € £ ₹ cent cents dollar dollars euro euros rupee rupees degree degrees celsius fahrenheit w kw kwh watt watts volt
+    volts joule joules""".split()
+)
 HITS = "doc_id long, item_id long, covered_words int, item_words int"
 _EDGES = re.compile(r"^\W+|\W+$")
 
@@ -43,6 +51,36 @@ def _consistent(pairs: set) -> bool:
     return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
 
 
+def covered_words(hits: list[tuple[int, int, int, frozenset]], whole: int) -> int:
+    """Most words of an item that matches in the order of the document cover.
+
+    A hit is a window's place in the document, its place in the item, its size and its
+    pairs of names.  No word of either side counts twice.
+    """
+    runs, latest = [], {}
+    for i, at, size, names in hits:  # join overlapping windows of one alignment
+        run = latest.get(i - at)
+        if run and i <= run[1] and _consistent(run[3] | names):
+            run[1], run[2], run[3] = i + size, at + size, run[3] | names
+        else:
+            latest[i - at] = run = [i, i + size, at + size, names]
+            runs.append(run)
+    best, ends = 0, {}  # by end in the item and names: words covered and end in the document
+    for start, stop, end, names in sorted(runs, key=lambda r: r[:3]):
+        options = {(end, names): (stop - start, -stop)}
+        for (before, known), (n, last) in ends.items():
+            more = min(stop - start, end - before, stop + last)
+            if more > 0 and _consistent(known | names):
+                key = end, known | names
+                options[key] = max(options.get(key, (0, 0)), (n + more, -stop))
+        for key, value in options.items():
+            ends[key] = max(ends.get(key, value), value)
+            best = max(best, value[0])
+        if best >= whole:
+            break
+    return best
+
+
 def _scan(block):
     def run(batches):
         items = {i: [template(w) for w in text.split()] for i, text in block.value}
@@ -70,13 +108,10 @@ def _scan(block):
                 for i in starts:
                     for size in sizes:
                         for item, at in table.get(tuple(names[i : i + size]), ()):
-                            slots = {(items[item][at + k][1], words[i + k][1]) for k in range(size) if words[i + k][1] is not None}
-                            if _consistent(slots):
-                                hits[item, i - at].append((at, at + size, slots))
-                covered = defaultdict(int)
-                for (item, _), found in hits.items():
-                    if _consistent(set().union(*(s for _, _, s in found))):
-                        covered[item] = max(covered[item], len({k for a, b, _ in found for k in range(a, b)}))
+                            pairs = frozenset((items[item][at + k][1], words[i + k][1]) for k in range(size) if names[i + k] == "<name>")
+                            if _consistent(pairs):
+                                hits[item].append((i, at, size, pairs))
+                covered = {item: covered_words(found, len(items[item])) for item, found in hits.items()}
                 out += [(doc, i, n, len(items[i])) for i, n in covered.items() if n >= min(LEAST_WORDS, len(items[i]))]
             names = [c.split()[0] for c in HITS.split(", ")]
             columns = zip(*out, strict=True) if out else [[]] * 4
