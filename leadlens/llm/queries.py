@@ -77,5 +77,5 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(spark, _table(spark, folder, "documents"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     of_kind = lambda kind: F.array_sort(F.filter(F.concat("base", "added"), lambda s: s["kind"] == kind))
-    ordered = F.concat(*map(of_kind, personal_data.KINDS))
+    ordered = F.concat(*map(of_kind, personal_data.KINDS + personal_data.FURTHER_KINDS))
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(secret_scan.joined(F.col("base")), 256).alias("base_sha256"), secret_scan.joined(ordered).alias("spans"))

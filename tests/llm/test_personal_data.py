@@ -2,7 +2,7 @@
 
 import re
 
-from leadlens.llm.personal_data import DOMAIN, base_spans, find_personal_data
+from leadlens.llm.personal_data import DOMAIN, base_spans, find_personal_data, votes
 
 
 def test_spans(spark):
@@ -13,3 +13,16 @@ def test_spans(spark):
     assert [(k, text[a:b]) for k, a, b in found if k in ("ip", "phone")] == [("ip", "10.0.0.255"), ("phone", "+1 (988) 555-2485")]
     docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (3, "")], "doc_id long, text string")
     assert sorted(len(r.base) for r in find_personal_data(spark, docs).collect()) == [0, 0, 0, len(found)]
+
+
+def test_names_addresses_accounts_and_local_numbers(spark):
+    texts = {
+        "name": ("my name is ", "Dr. Anna Miller"),
+        "address": ("she lives at ", "12 Long Hill Road, Leeds"),
+        "account": ("pay to IBAN ", "GB82 WEST 1234 5698 7654 32"),
+        "phone": ("call ", "030 1234 5678"),
+    }
+    docs = spark.createDataFrame([(i, cue + found + " today") for i, (cue, found) in enumerate(texts.values())], "doc_id long, text string")
+    rows = find_personal_data(spark, docs).orderBy("doc_id").collect()
+    assert [[(s.kind, s.start, s.end) for s in r.added] for r in rows] == [[(k, len(c), len(c + f))] for k, (c, f) in texts.items()]
+    assert votes("x 4111 1111 1111 1111", "card", 2, 21) == 3
