@@ -22,7 +22,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from three quarters of the labels."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     scored = toxicity.toxicity(spark, docs, labels.where(_fold(4) != 2))
-    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+TOXIC = 0.3  # least score of a document that counts as toxic
 LABELLED_TEXTS = 3000  # bound of the labelled sample, for each label
 EVIDENCE = 24.0  # least likelihood-ratio statistic of a lexicon entry
 CACHED_WORDS = 300_000  # memory bound of a worker's cache; results don't depend on it
