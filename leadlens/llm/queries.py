@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import decontamination, language_id, licences, near_duplicates, nearest, packing, personal_data, repeated_passages, secret_scan, toxicity
+from leadlens.llm import decontamination, language_id, licences, near_duplicates, nearest, packing, personal_data, repeated_passages, secret_scan, toxicity, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +79,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     of_kind = lambda kind: F.array_sort(F.filter(F.concat("base", "added"), lambda s: s["kind"] == kind))
     ordered = F.concat(*map(of_kind, personal_data.KINDS + personal_data.FURTHER_KINDS))
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(secret_scan.joined(F.col("base")), 256).alias("base_sha256"), secret_scan.joined(ordered).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened components of every vector."""
+    return whitening.whiten(spark, _table(spark, folder, "embeddings"))
