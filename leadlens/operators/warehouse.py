@@ -239,10 +239,9 @@ def prepare_touches(
     return _known_campaign(cleaned, known)
 
 
-def stage_fact_touchpoints(prepared: DataFrame, staged_leads: DataFrame) -> DataFrame:
-    """Prepared touches of staged leads only; sequence numbers kept as sent."""
-    leads = staged_leads.select("prospect_id")
-    return prepared.join(leads, "prospect_id", "left_semi").select(
+def keyed_touches(prepared: DataFrame) -> DataFrame:
+    """Prepared touches under the columns of the touch fact; orphans kept."""
+    return prepared.select(
         "prospect_id",
         "touch_seq",
         date_key("touch_date").alias("touch_date_key"),
@@ -251,6 +250,11 @@ def stage_fact_touchpoints(prepared: DataFrame, staged_leads: DataFrame) -> Data
     )
 
 
+def stage_fact_touchpoints(prepared: DataFrame, staged_leads: DataFrame) -> DataFrame:
+    """Prepared touches of staged leads only; sequence numbers kept as sent."""
+    return keyed_touches(prepared).join(staged_leads.select("prospect_id"), "prospect_id", "left_semi")
+
+
 def stage_fact_spend(spend: DataFrame, known: DataFrame, keep_ingested: bool = False) -> DataFrame:
     """Spend rows of known campaigns (exact id match), repeats kept."""
     rows = spend.join(known, spend["campaign_id"] == known["_known_id"], "left_semi")
@@ -437,7 +441,12 @@ def annotate_touches(touches: DataFrame, annotated_leads: DataFrame, cal: Calend
         F.col("prospect_id").alias("_lpid"), (F.size(RULES) > 0).alias("_lead_bad")
     )
     joined = touches.join(flags, touches["prospect_id"] == flags["_lpid"], "inner").drop("_lpid")
-    return joined.withColumn(RULES, _failed(touch_rules(cal))).drop("_lead_bad")
+    return judge_touches(joined, cal)
+
+
+def judge_touches(touches: DataFrame, cal: Calendar) -> DataFrame:
+    """Touches with their rules; ``_lead_bad`` tells whether the lead was refused."""
+    return touches.withColumn(RULES, _failed(touch_rules(cal))).drop("_lead_bad")
 
 
 def annotate_spend(spend: DataFrame, cal: Calendar) -> DataFrame:

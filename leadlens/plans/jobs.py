@@ -7,12 +7,15 @@ read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.operators import attribution, kpis, quality
 from leadlens.operators.warehouse import public_staged
 from leadlens.plans import scoring as scoring_jobs
+from leadlens.plans.increments import read_increments, run_increment
 from leadlens.plans.load import extracts, run_load, staged
 from leadlens.session import scratch_path
 from leadlens.sources.warehouse_io import export_csv
@@ -33,6 +36,20 @@ def warehouse_reload(spark: SparkSession, source_dir: str, root: str | None = No
     return quality.table_row_counts(second.warehouse)
 
 
+#: Starts of the quarters that separate the increments of a year's backlog.
+QUARTERS = tuple(dt.datetime(2026, month, 1, tzinfo=dt.timezone.utc) for month in (4, 7, 10))
+
+
+def warehouse_incremental_load(
+    spark: SparkSession, source_dir: str, root: str | None = None, cuts: tuple[dt.datetime, ...] = QUARTERS
+) -> DataFrame:
+    """Load what landed before each cut, then the rest; returns the touch fact after the last increment."""
+    root = root or scratch_path(spark, "warehouse")
+    for until in (*cuts, None):
+        run_increment(spark, extracts(spark, source_dir), root, until)
+    return read_increments(spark, root).fact_touchpoints
+
+
 def quality_checks_run(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the defect checks over the staged warehouse and store the counts."""
     out = out_dir or scratch_path(spark, "quality")

@@ -9,6 +9,8 @@ the next run ignores.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -34,6 +36,14 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
         return []
 
 
+def landed_until(spark: SparkSession, root: str) -> dt.datetime | None:
+    """Up to when the committed versions have taken in landed rows; None before the first."""
+    if not committed_versions(spark, root):
+        return None
+    marks = spark.read.schema("until timestamp").json(f"{root.rstrip('/')}/{COMMITS}/*")
+    return marks.agg(F.max("until").alias("until")).first()["until"]
+
+
 def latest_version_path(spark: SparkSession, root: str) -> str | None:
     versions = committed_versions(spark, root)
     return f"{root.rstrip('/')}/{_version_name(versions[-1])}" if versions else None
@@ -60,11 +70,12 @@ def write_tables(tables: dict[str, DataFrame], path: str) -> None:
         df.write.mode("overwrite").parquet(f"{path}/{name}")
 
 
-def commit_version(spark: SparkSession, root: str, n: int) -> None:
-    """Record version ``n`` as complete."""
-    spark.range(1).select(F.lit(n).cast("long").alias("version")).coalesce(1).write.mode(
+def commit_version(spark: SparkSession, root: str, n: int, until: dt.datetime | None = None) -> None:
+    """Record version ``n`` as complete, and up to when it has taken in landed rows."""
+    mark = [F.lit(n).cast("long").alias("version"), F.lit(until).cast("timestamp").alias("until")]
+    spark.range(1).select(*mark).coalesce(1).write.mode(
         "overwrite"
-    ).json(f"{root.rstrip('/')}/{COMMITS}/{_version_name(n)}")
+    ).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{root.rstrip('/')}/{COMMITS}/{_version_name(n)}")
 
 
 def write_quality_log(log: DataFrame, path: str) -> None:

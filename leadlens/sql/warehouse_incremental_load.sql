@@ -1,0 +1,2 @@
+-- @warehouse
+SELECT * FROM fact_touchpoints;
