@@ -1,5 +1,8 @@
-"""Building blocks shared by the operators: size-checked broadcasts, joins that
-survive hot keys and skew-safe keep-first deduplication."""
+"""Building blocks shared by the operators: joins that survive hot keys and
+skew-safe keep-first deduplication.
+
+Joins to dimensions carry no broadcast hint: Spark broadcasts a side once it knows
+that the side is under ``spark.sql.autoBroadcastJoinThreshold``."""
 
 from __future__ import annotations
 
@@ -8,22 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables at or under this many rows are broadcast to every task.
-# Larger ones fall back to a shuffle join, which adaptive execution may
-# still turn into a broadcast once it has measured the real size.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that the table is small.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # Keys with the most rows, joined by broadcast.  Any other key then holds less
 # than one row in HOT_KEYS, so no shuffle partition outgrows the rest.
 HOT_KEYS = 100

@@ -8,9 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.functions import date_from_key, normalize_source, strict_date
+from leadlens.functions import date_from_key, decimal_ratio, normalize_source, strict_date
 from leadlens.operators.cleaning import first_touches
-from leadlens.operators.common import bounded_broadcast
 from leadlens.operators.ranking import group_row_number
 from leadlens.operators.warehouse import Warehouse
 
@@ -34,41 +33,26 @@ def campaign_flights(plan: DataFrame, start: dt.date = WINDOW_START, days: int =
 
 
 def active_campaign_shares(wh: Warehouse, flights: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per paid touch, each campaign live on its channel and date with its share.
+    """For each paid touch, the campaigns live on its channel and date with their shares.
 
-    A campaign's raw weight is multiplied by its quality for converters; the
-    shares of one touch sum to 1.  Flights are a planning table, checked
-    small and broadcast; the sum runs over one touch's few live campaigns.
+    Shares are proportional to campaign weight, times quality for converters; the
+    shares of one touch sum to 1.  They depend on the touch's channel, day and lead
+    outcome alone, so they are worked out once for each of those and then joined.
     """
-    paid = bounded_broadcast(wh.dim_channel.filter(F.col("is_paid") == 1).select("channel_name"))
-    conv = wh.fact_leads.select("prospect_id", "converted_flag")
-    touches = (
-        wh.fact_touchpoints.filter(F.col("touch_date_key").isNotNull())
-        .join(paid, "channel_name", "left_semi")
-        .join(conv, "prospect_id", "inner")
-        .withColumn("_day", date_from_key("touch_date_key"))
-    )
-    fl = bounded_broadcast(
-        flights.join(plan.select("campaign_id", "weight", "quality"), "campaign_id", "inner").select(
-            F.col("campaign_id").alias("_cid"), F.col("platform").alias("_platform"),
-            F.col("start_date").alias("_start"), F.col("end_date").alias("_end"), "weight", "quality",
-        )
-    )
-    live = touches.join(
-        fl,
-        (touches["channel_name"] == fl["_platform"])
-        & (touches["_day"] >= fl["_start"])
-        & (touches["_day"] <= fl["_end"]),
-        "inner",
-    )
-    w = F.when(F.col("converted_flag") == 1, F.col("weight") * F.col("quality")).otherwise(F.col("weight"))
-    per_touch = Window.partitionBy("prospect_id", "touch_seq")
-    return live.select(
-        "prospect_id",
-        "touch_seq",
-        F.col("_cid").alias("campaign_id"),
-        (w / F.sum(w).over(per_touch)).alias("share"),
+    paid = wh.dim_channel.filter(F.col("is_paid") == 1).select("channel_name")
+    touches = wh.journey_touches().join(paid, "channel_name", "left_semi").select(
+        "prospect_id", "touch_seq", "channel_name", "converted_flag", date_from_key("touch_date_key").alias("day")
+    )
+    live = (
+        flights.join(plan.select("campaign_id", "weight", "quality"), "campaign_id")
+        .where("start_date <= end_date")
+        .select("campaign_id", F.col("platform").alias("channel_name"), "weight", "quality", F.explode(F.sequence("start_date", "end_date")).alias("day"))
+        .withColumn("converted_flag", F.explode(F.array(F.lit(0), F.lit(1))))
+        .withColumn("w", F.when(F.col("converted_flag") == 1, F.col("weight") * F.col("quality")).otherwise(F.col("weight")))
     )
+    total = F.sum("w").over(Window.partitionBy("channel_name", "day", "converted_flag"))
+    shares = live.select("channel_name", "day", "converted_flag", "campaign_id", (F.col("w") / total).alias("share"))
+    return touches.join(shares, ["channel_name", "day", "converted_flag"]).select("prospect_id", "touch_seq", "campaign_id", "share")
 
 
 def sequence_touches(touches: DataFrame, window_start: dt.date = WINDOW_START) -> DataFrame:
@@ -116,7 +100,7 @@ def engagement_zscore(wh: Warehouse, col: str = "time_on_site_sec", clip: float
 
 def base_commission(wh: Warehouse, rates: DataFrame, default: int = DEFAULT_COMMISSION_INR) -> DataFrame:
     """Rate for each converted lead by its stripped, lower-cased specialization."""
-    r = bounded_broadcast(rates.select(F.col("specialization_key").alias("_key"), "rate_inr"))
+    r = rates.select(F.col("specialization_key").alias("_key"), "rate_inr")
     conv = wh.fact_leads.filter(F.col("converted_flag") == 1).select(
         "prospect_id", "specialization", normalize_source("specialization").alias("_k")
     )
@@ -125,3 +109,73 @@ def base_commission(wh: Warehouse, rates: DataFrame, default: int = DEFAULT_COMM
         "specialization",
         F.coalesce("rate_inr", F.lit(default)).cast("bigint").alias("base_commission_inr"),
     )
+
+
+def conversion_paths(wh: Warehouse) -> DataFrame:
+    """The channel sequences of converted leads, most enrollments first.
+
+    A path names each touch's channel by ascending touch_seq.  It is one value, so
+    one task holds each lead's touches; leads that didn't convert have left by then.
+    """
+    steps = F.array_sort(F.collect_list(F.struct("touch_seq", "channel_name")))
+    per_lead = wh.journey_touches().where("converted_flag = 1").groupBy("prospect_id").agg(
+        steps.alias("steps"), F.max("commission").alias("commission")
+    )
+    return (
+        per_lead.select(F.array_join("steps.channel_name", " > ").alias("path"), F.size("steps").alias("touches"), "commission")
+        .groupBy("path", "touches")
+        .agg(F.count("*").alias("enrollments"), F.sum("commission").cast("decimal(18,2)").alias("revenue_inr"))
+        .orderBy(F.desc("enrollments"), "path")
+    )
+
+
+def stage_moves(leads: DataFrame, history: DataFrame) -> DataFrame:
+    """Dated moves of loaded leads to stages 2 to 5, each distinct one once.
+
+    Repeats are dropped before the join, which leaves a prospect with endless
+    history no more than one row for each stage and day.
+    """
+    valid = history.where(F.col("stage_reached").between(2, 5)).select(
+        "prospect_id", F.col("stage_reached").alias("stage_key"), strict_date("reached_date").alias("moved")
+    )
+    created = leads.select("prospect_id", "channel_name", date_from_key("created_date_key").alias("created"))
+    return valid.where("moved is not null").distinct().join(created, "prospect_id").where("moved >= created")
+
+
+def funnel_stage_velocity(wh: Warehouse, history: DataFrame, limits: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Days from creation to each stage per source channel, and how many leads took at most so long.
+
+    A lead reaches a stage on its first valid date; stages that were never logged
+    aren't inferred.  The exact median counts each number of days, not each lead.
+    """
+    days = F.datediff(F.min("moved"), F.min("created")).alias("days")
+    reached = stage_moves(wh.fact_leads, history).groupBy("channel_name", "prospect_id", "stage_key").agg(days)
+    per_stage = reached.groupBy("channel_name", "stage_key").agg(
+        F.count("*").alias("reached_leads"),
+        decimal_ratio(F.sum("days"), F.count("*"), 1, "decimal(20,0)", "decimal(20,0)").alias("avg_days"),
+        F.median("days").alias("median_days"),
+        *[F.count_if(F.col("days") <= n).alias(f"within_{n}d") for n in limits],
+    )
+    rows = wh.fact_leads.groupBy("channel_name").agg(F.count("*").alias("leads")).crossJoin(F.broadcast(wh.dim_stage.where("stage_key > 1")))
+    return rows.join(per_stage, ["channel_name", "stage_key"], "left").select(
+        "channel_name", "stage_key", "stage_name", "leads", F.coalesce("reached_leads", F.lit(0)).alias("reached_leads"),
+        "avg_days", "median_days", *[F.coalesce(f"within_{n}d", F.lit(0)).alias(f"within_{n}d") for n in limits],
+    )
+
+
+def touch_lead_stage(wh: Warehouse, history: DataFrame) -> DataFrame:
+    """Every loaded touch with the funnel stage its lead was in on that day.
+
+    The latest move on or before the touch counts, and of one day's moves the highest
+    stage.  A lead's moves travel with it as a list of at most one entry for each day,
+    so touches meet their lead once and no task sorts a prospect's touches.
+    """
+    created = wh.fact_leads.select("prospect_id", date_from_key("created_date_key").alias("moved"), F.lit(1).alias("stage_key"))
+    moves = stage_moves(wh.fact_leads, history).select("prospect_id", "moved", "stage_key").unionByName(created)
+    daily = moves.groupBy("prospect_id", "moved").agg(F.max("stage_key").alias("stage_key"))
+    per_lead = daily.groupBy("prospect_id").agg(F.array_sort(F.collect_list(F.struct("moved", "stage_key"))).alias("moves"))
+    touched = date_from_key("touch_date_key")
+    before = F.filter("moves", lambda m: m["moved"] <= touched)
+    return wh.journey_touches(per_lead).withColumn("move", F.get(before, F.size(before) - 1)).select(
+        "prospect_id", "touch_seq", "touch_date_key", "channel_name", F.col("move.stage_key").alias("stage_key"), F.col("move.moved").alias("stage_since")
+    )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions import date_from_key, decimal_ratio
-from leadlens.operators.common import bounded_broadcast
 from leadlens.operators.warehouse import Warehouse
 
 MATURITY_DAYS = 60
@@ -19,7 +18,7 @@ MONEY = "decimal(18,2)"
 
 
 def _spend_by_channel_day(wh: Warehouse) -> DataFrame:
-    camp = bounded_broadcast(wh.dim_campaign.select("campaign_id", "channel_name"))
+    camp = wh.dim_campaign.select("campaign_id", "channel_name")
     return (
         wh.fact_spend.join(camp, "campaign_id", "inner")
         .groupBy("date_key", "channel_name")
@@ -51,7 +50,7 @@ def daily_channel_kpis(wh: Warehouse) -> DataFrame:
     dates = F.broadcast(
         wh.dim_date.select("date_key", "full_date", "week_start_date", "month_start_date")
     )
-    chans = bounded_broadcast(wh.dim_channel.select("channel_name", "channel_group", "is_paid"))
+    chans = wh.dim_channel.select("channel_name", "channel_group", "is_paid")
     zero_money = F.lit(0).cast(MONEY)
     filled = both.select(
         "date_key",
@@ -106,7 +105,7 @@ def funnel_stage_conversion(wh: Warehouse) -> DataFrame:
     counts = wh.fact_leads.groupBy("channel_name", "specialization").agg(
         *[F.count_if(stage >= i + 1).alias(name) for i, name in enumerate(STAGE_COLS)]
     )
-    chans = bounded_broadcast(wh.dim_channel.select("channel_name", "channel_group"))
+    chans = wh.dim_channel.select("channel_name", "channel_group")
     return counts.join(chans, "channel_name", "left").select(
         "channel_name",
         "channel_group",
@@ -234,7 +233,7 @@ def paid_channel_summary(daily: DataFrame) -> DataFrame:
 
 def channel_mix(wh: Warehouse) -> DataFrame:
     """Leads, enrollments and conversion rate per source channel, most leads first."""
-    chans = bounded_broadcast(wh.dim_channel.select("channel_name", "is_paid"))
+    chans = wh.dim_channel.select("channel_name", "is_paid")
     sums = (
         wh.fact_leads.join(chans, "channel_name", "inner")
         .groupBy("channel_name", "is_paid")
@@ -310,3 +309,39 @@ def kpi_totals_agreement(daily: DataFrame, funnel: DataFrame, cohorts: DataFrame
         F.explode(F.array(measure("leads", True), measure("enrollments", True), measure("revenue", False))).alias("m")
     )
     return rows.select("m.*")
+
+
+# HyperLogLog sketches with 2^14 registers err by less than 3% in practice.
+SKETCH_BITS = 14
+
+
+def daily_reach(touches: DataFrame, channels: DataFrame) -> DataFrame:
+    """Per day and channel group, a sketch of the different prospects touched.
+
+    Sketches of one day may be added up from several loads: a prospect counts once
+    however many of them hold it.
+    """
+    groups = channels.select("channel_name", "channel_group")
+    return touches.join(groups, "channel_name").groupBy(date_from_key("touch_date_key").alias("day"), "channel_group").agg(
+        F.hll_sketch_agg("prospect_id", SKETCH_BITS).alias("prospects")
+    )
+
+
+def period_rollup(daily: DataFrame, reach: DataFrame) -> DataFrame:
+    """Channel-group figures by day, week, month and in total, and for all groups together.
+
+    ``daily`` is the daily channel report and ``reach`` the stored output of
+    daily_reach.  Both have a few rows for each day, whatever the number of touches.
+    """
+    sums = ["spend_inr", "leads_generated", "enrollments", "revenue_inr"]
+    rows = daily.select(F.col("full_date").alias("day"), "channel_group", *sums).unionByName(reach, allowMissingColumns=True)
+    grains = {"day": F.col("day"), "week": F.date_trunc("week", "day").cast("date"), "month": F.trunc("day", "month"), "total": F.lit(None).cast("date")}
+    period = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), start.alias("period_start")) for g, start in grains.items()]))
+    by = ["grain", "period_start", "channel_group"]
+    totals = rows.withColumn("_period", period).select("_period.*", "channel_group", *sums, "prospects").groupingSets([by, by[:2]], *by).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums], F.hll_union_agg("prospects").alias("_all")
+    )
+    return totals.select(
+        *by, F.col("spend_inr").cast("decimal(18,2)"), "leads_generated", "enrollments", F.col("revenue_inr").cast("decimal(18,2)"),
+        F.coalesce(F.hll_sketch_estimate("_all"), F.lit(0)).cast("bigint").alias("touched_prospects"),
+    )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from leadlens.functions import is_blank, clean_campaign_id
 from leadlens.operators.cleaning import first_touches, map_channel
-from leadlens.operators.common import bounded_broadcast
 from leadlens.operators.warehouse import StagedWarehouse, Warehouse
 from leadlens.sources.extracts import Extracts
 from leadlens.sources import schemas
@@ -115,9 +114,7 @@ def load_quality_log(src: Extracts, staged: StagedWarehouse) -> DataFrame:
     crm = src.crm_lead_timeline
     distinct = crm.distinct()
     mapped = map_channel(distinct, "utm_source", src.channel_mapping)
-    known = bounded_broadcast(
-        staged.warehouse.dim_campaign.select(F.col("campaign_id").alias("_cid")).distinct()
-    )
+    known = staged.warehouse.dim_campaign.select(F.col("campaign_id").alias("_cid")).distinct()
     cleaned = mapped.withColumn("_camp", clean_campaign_id("utm_campaign")).join(
         known, F.col("_camp") == F.col("_cid"), "left"
     )

@@ -99,6 +99,23 @@ def group_row_number(
     )
 
 
+def with_previous(
+    df: DataFrame, order: Sequence[Column | str], cols: Sequence[str], partitions: int | None = None
+) -> DataFrame:
+    """Add ``previous_<col>``: the values of the row before in a total order, NULL for the first.
+
+    The first row of each range takes them from a table with one row per range.
+    """
+    numbered = _numbered(df, order, partitions)
+    row = F.struct(*cols)
+    last = numbered.groupBy("_rk_part").agg(F.max_by(row, "_rk_pos").alias("_rk_last"))
+    before = F.broadcast(last.select("_rk_part", F.lag("_rk_last").over(Window.orderBy("_rk_part")).alias("_rk_before")))
+    inside = F.lag(row).over(Window.partitionBy("_rk_part").orderBy("_rk_pos"))
+    previous = F.when(F.col("_rk_pos") == 0, F.col("_rk_before")).otherwise(inside)
+    out = numbered.join(before, "_rk_part").withColumn("_rk_previous", previous)
+    return out.select(*df.columns, *[F.col(f"_rk_previous.{c}").alias(f"previous_{c}") for c in cols])
+
+
 def running_totals(
     df: DataFrame,
     order: Sequence[Column | str],

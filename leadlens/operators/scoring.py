@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.operators.cleaning import CATEGORICAL_FEATURES, NUMERIC_FEATURES, UNKNOWN
-from leadlens.operators.common import bounded_broadcast
 from leadlens.operators.ranking import global_row_number, running_totals
 from leadlens.operators.warehouse import Warehouse
 
@@ -29,8 +28,8 @@ KEY = "prospect_id"
 
 def scoring_features(wh: Warehouse) -> DataFrame:
     """Loaded leads with their channel and course: ids, nine features, label."""
-    chans = bounded_broadcast(wh.dim_channel.select("channel_name"))
-    courses = bounded_broadcast(wh.dim_course.select("specialization"))
+    chans = wh.dim_channel.select("channel_name")
+    courses = wh.dim_course.select("specialization")
     leads = wh.fact_leads.join(chans, "channel_name", "left_semi").join(
         courses, "specialization", "left_semi"
     )

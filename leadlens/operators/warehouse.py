@@ -22,8 +22,9 @@ from leadlens.operators.cleaning import (
     first_touches,
     map_channel,
 )
-from leadlens.operators.common import bounded_broadcast, keep_first
+from leadlens.operators.common import join_per_key, keep_first
 from leadlens.operators.ranking import global_row_number
+from leadlens.sources import schemas
 from leadlens.sources.extracts import Extracts
 
 # The reporting calendar: every day of 2026 (the lead window plus the
@@ -185,8 +186,8 @@ def merge_dimension(
 
 
 def known_campaign_ids(campaigns: DataFrame) -> DataFrame:
-    """The distinct campaign ids of a dimension as ``_known_id``, broadcast when small."""
-    return bounded_broadcast(campaigns.select(F.col("campaign_id").alias("_known_id")).distinct())
+    """The distinct campaign ids of a dimension as ``_known_id``."""
+    return campaigns.select(F.col("campaign_id").alias("_known_id")).distinct()
 
 
 def _known_campaign(df: DataFrame, known: DataFrame, col: str = "campaign_id") -> DataFrame:
@@ -270,11 +271,26 @@ def stage_fact_spend(spend: DataFrame, known: DataFrame, keep_ingested: bool = F
     return rows.select(*cols)
 
 
+def journey_meta(touches: DataFrame) -> DataFrame:
+    """Per lead: total_touches, first_seq and last_seq."""
+    return touches.groupBy("prospect_id").agg(
+        F.count(F.lit(1)).alias("total_touches"),
+        F.min("touch_seq").alias("first_seq"),
+        F.max("touch_seq").alias("last_seq"),
+    )
+
+
+OUTCOME = ("created_date_key", "converted_flag", "commission")
+
+
 class Warehouse:
     """The eight warehouse tables.
 
     A table may be given as a DataFrame or as a function building it; a
     built table is kept, so a report only pays for the tables it reads.
+
+    ``journey_source`` may name touches that fact_touchpoints selects from by
+    its leads.  Reports that need each touch with its lead then join them once.
     """
 
     TABLES = (
@@ -288,7 +304,8 @@ class Warehouse:
         "fact_spend",
     )
 
-    def __init__(self, **tables):
+    def __init__(self, journey_source=None, **tables):
+        self._journey_source = journey_source
         missing = set(self.TABLES) - set(tables)
         if missing:
             raise TypeError(f"missing warehouse tables: {sorted(missing)}")
@@ -303,6 +320,29 @@ class Warehouse:
             self._built[name] = v if isinstance(v, DataFrame) else v()
         return self._built[name]
 
+    def journeys(self) -> DataFrame:
+        """Each loaded lead that has touches: journey length, ends and outcome."""
+        return journey_meta(self.touches()).join(self.outcomes(), "prospect_id", "inner")
+
+    def outcomes(self) -> DataFrame:
+        """Each loaded lead's creation day, conversion flag and commission (0 if it has none)."""
+        commission = F.coalesce("commission_inr", F.lit(0).cast("decimal(10,2)")).alias("commission")
+        return self.fact_leads.select("prospect_id", "created_date_key", "converted_flag", commission)
+
+    def journey_touches(self, per_lead: DataFrame | None = None) -> DataFrame:
+        """Loaded touches with their lead's journey, by one join that no hot prospect can stall.
+
+        ``per_lead`` brings further columns for prospects it holds.
+        """
+        leads = self.journeys()
+        if per_lead is not None:
+            leads = leads.join(per_lead, "prospect_id", "left")
+        return join_per_key(self.touches(), leads, "prospect_id", "total_touches", "inner")
+
+    def touches(self) -> DataFrame:
+        """Touches of which those with a loaded lead are the touch fact."""
+        return self.fact_touchpoints if self._journey_source is None else self._journey_source()
+
     def thunks(self) -> dict:
         """The tables as given, without building any."""
         return {t: (self._built.get(t) or self._given[t]) for t in self.TABLES}
@@ -514,22 +554,23 @@ def validate(staged: StagedWarehouse) -> ValidatedFacts:
     return ValidatedFacts(passing(leads), passing(touches), passing(spend), quarantine)
 
 
-def loaded_warehouse(staged: StagedWarehouse, checked: ValidatedFacts | None = None) -> Warehouse:
-    """The warehouse as the load writes it: dimensions plus loaded facts."""
-    holder: dict[str, ValidatedFacts] = {}
+def loaded_warehouse(staged: StagedWarehouse) -> Warehouse:
+    """The warehouse as the load writes it: dimensions plus loaded facts.
 
-    def facts() -> ValidatedFacts:
-        if "v" not in holder:
-            holder["v"] = checked or validate(staged)
-        return holder["v"]
-
-    dims = {t: v for t, v in staged.warehouse.thunks().items() if t.startswith("dim_")}
-    return Warehouse(
+    A touch loads when its date is a calendar day and its lead loads; the lead
+    is looked up once, together with its journey.
+    """
+    wh, cal = staged.warehouse, staged.calendar
+    touches = lambda: keyed_touches(staged.prepared_touches).where(cal.contains("touch_date_key"))
+    dims = {t: v for t, v in wh.thunks().items() if t.startswith("dim_")}
+    loaded = Warehouse(
         **dims,
-        fact_leads=lambda: facts().fact_leads,
-        fact_touchpoints=lambda: facts().fact_touchpoints,
-        fact_spend=lambda: facts().fact_spend,
+        journey_source=touches,
+        fact_leads=lambda: passing(annotate_leads(wh.fact_leads, cal)),
+        fact_touchpoints=lambda: loaded.journey_touches().select(*schemas.FACT_TOUCHPOINTS.names),
+        fact_spend=lambda: passing(annotate_spend(wh.fact_spend, cal)),
     )
+    return loaded
 
 
 def public_staged(staged: StagedWarehouse) -> Warehouse:

@@ -16,7 +16,7 @@ from leadlens.operators import attribution, kpis, quality
 from leadlens.operators.warehouse import public_staged
 from leadlens.plans import scoring as scoring_jobs
 from leadlens.plans.increments import read_increments, run_increment
-from leadlens.plans.load import extracts, run_load, staged
+from leadlens.plans.load import extracts, loaded, run_load, staged
 from leadlens.session import scratch_path
 from leadlens.sources.warehouse_io import export_csv
 
@@ -59,6 +59,18 @@ def quality_checks_run(spark: SparkSession, source_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/quality_checks")
 
 
+def kpi_period_rollup(spark: SparkSession, source_dir: str, reach_dir: str | None = None) -> DataFrame:
+    """Channel-group figures by day, week, month and in total.
+
+    Each day's reach is added to ``reach_dir`` as small sketches.  Later runs combine
+    them without reading old touches, so they need to add new touches only.
+    """
+    reach_dir = reach_dir or scratch_path(spark, "daily_reach")
+    wh = loaded(spark, source_dir)
+    kpis.daily_reach(wh.fact_touchpoints, wh.dim_channel).write.mode("append").parquet(reach_dir)
+    return kpis.period_rollup(kpis.daily_channel_kpis(wh), spark.read.parquet(reach_dir))
+
+
 REPORTS = (
     "daily_channel_kpis",
     "funnel_stage_conversion",

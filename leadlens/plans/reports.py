@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from leadlens.operators import approx, attribution, cleaning, journeys, kpis, quality, warehouse
 from leadlens.operators.warehouse import public_staged
 from leadlens.plans.load import extracts, loaded, staged
+from leadlens.sources.extracts import read_stage_history
 
 
 # Cleaning and staging ------------------------------------------------------
@@ -157,6 +158,20 @@ def converter_credit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return attribution.converter_credit_summary(loaded(spark, source_dir))
 
 
+def removal_effect_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credit per channel by what would be lost without it."""
+    return attribution.removal_effect_attribution(loaded(spark, source_dir))
+
+
+def attribution_lookback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attributed sums over the touches of each lead's last 30 days before creation."""
+    return attribution.attribution_lookback(loaded(spark, source_dir))
+
+
+def campaign_attribution_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attribution.campaign_attribution_comparison(loaded(spark, source_dir))
+
+
 # Data quality -----------------------------------------------------------------
 
 def warehouse_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,6 +226,21 @@ def sequence_touches(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.sequence_touches(extracts(spark, source_dir).touchpoints)
 
 
+def conversion_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Channel sequences that led to enrollments."""
+    return journeys.conversion_paths(loaded(spark, source_dir))
+
+
+def funnel_stage_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days to each funnel stage per source channel."""
+    return journeys.funnel_stage_velocity(loaded(spark, source_dir), read_stage_history(spark, source_dir))
+
+
+def touch_lead_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Touches with the stage their lead was in."""
+    return journeys.touch_lead_stage(loaded(spark, source_dir), read_stage_history(spark, source_dir))
+
+
 def campaign_daily_touches(spark: SparkSession, source_dir: str) -> DataFrame:
     src = extracts(spark, source_dir)
     return journeys.campaign_daily_touches(loaded(spark, source_dir), journeys.campaign_flights(src.campaign_plan))

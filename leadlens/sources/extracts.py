@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, fields
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,28 +16,16 @@ from leadlens.sources import schemas
 # and 'none' are real values here and are kept.
 CSV_NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "NaN", "nan", "None")
 
-# Raw export headers, after trimming, lower-casing and turning spaces into
-# underscores, mapped to the names used in this library.
+# Other spellings of raw export headers, and the columns they name.
 HEADER_ALIASES = {
-    "prospect_id": "prospect_id",
-    "lead_number": "lead_number",
-    "lead_origin": "lead_origin",
-    "lead_source": "lead_source",
-    "converted": "converted",
-    "specialization": "specialization",
-    "total_time_spent_on_website": "total_time_spent_on_website",
-    "what_is_your_current_occupation": "what_is_your_current_occupation",
-    "city": "city",
-    "totalvisits": "total_visits",
-    "total_visits": "total_visits",
-    "page_views_per_visit": "page_views_per_visit",
-    "last_activity": "last_activity",
+    "current_occupation": "what_is_your_current_occupation",
+    "time_spent_on_website": "total_time_spent_on_website",
 }
 
 
-def normalize_header(name: str) -> str:
-    """Trim, lower-case and underscore a raw column header."""
-    return re.sub(r"\s+", "_", name.strip().lower())
+def header_key(name: str) -> str:
+    """What headers are compared by: letter case, spaces and underscores don't matter."""
+    return re.sub(r"[\s_]+", "", name.lower())
 
 
 def conform_columns(
@@ -47,20 +36,23 @@ def conform_columns(
 ) -> DataFrame:
     """Match headers loosely, fail on missing required ones, NULL-fill the rest.
 
+    If several headers name one column, its own spelling goes before an alias.
     Every output column is cast to its schema type with ``try_cast`` so bad
     text becomes NULL instead of failing the job.
     """
-    aliases = aliases or {}
-    by_name: dict[str, str] = {}
-    for raw in df.columns:
-        norm = normalize_header(raw)
-        by_name.setdefault(aliases.get(norm, norm), raw)
-    missing = [c for c in required if c not in by_name]
+    raw = {}
+    for name in df.columns:
+        raw.setdefault(header_key(name), name)
+    spellings = {f.name: [header_key(f.name)] for f in schema.fields}
+    for alias, name in (aliases or {}).items():
+        spellings[name].append(header_key(alias))
+    by_name = {name: next((raw[k] for k in keys if k in raw), None) for name, keys in spellings.items()}
+    missing = [c for c in required if by_name[c] is None]
     if missing:
         raise ValueError(f"missing required columns: {', '.join(missing)}")
     out = []
     for f in schema.fields:
-        if f.name in by_name:
+        if by_name[f.name] is not None:
             src = F.col(f"`{by_name[f.name]}`")
             src_type = df.schema[by_name[f.name]].dataType
             expr = src if src_type == f.dataType else src.try_cast(f.dataType)
@@ -138,6 +130,20 @@ LEADS_RAW_REQUIRED = (
 )
 
 
+def unite_web_exports(exports: list[DataFrame]) -> DataFrame:
+    """Web lead exports that spell their headers differently, as one table of raw leads.
+
+    An export may lack optional columns; one without a required column fails the job.
+    """
+    united = [conform_columns(e, schemas.LEADS_RAW, LEADS_RAW_REQUIRED, HEADER_ALIASES) for e in exports]
+    return reduce(DataFrame.unionByName, united)
+
+
+def read_stage_history(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The CRM's log of moves between funnel stages."""
+    return read_extract(spark, f"{base_dir.rstrip('/')}/crm_stage_history.{fmt}", schemas.CRM_STAGE_HISTORY, fmt)
+
+
 def read_extracts(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Extracts:
     """Read all eight extracts from ``base_dir/<name>.<fmt>``."""
     tables = {}

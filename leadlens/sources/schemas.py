@@ -40,6 +40,8 @@ CRM_LEAD_TIMELINE = _schema(
     ("ingested_at", TS),
 )
 
+CRM_STAGE_HISTORY = _schema(("prospect_id", S), ("stage_reached", I), ("reached_date", S), ("ingested_at", TS))
+
 TOUCHPOINTS = _schema(
     ("prospect_id", S),
     ("touch_seq", I),

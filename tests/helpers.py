@@ -13,6 +13,7 @@ import duckdb
 TABLES = (
     "leads_raw",
     "crm_lead_timeline",
+    "crm_stage_history",
     "touchpoints",
     "ad_spend_daily",
     "campaign_master",

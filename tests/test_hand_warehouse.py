@@ -91,11 +91,10 @@ def test_weights_sum_to_one(wh):
             assert abs(float(sum(r[col] for r in rows)) - 1) <= n * 5e-7
 
 
-def test_position_weights_with_gaps(spark):
-    touches = spark.createDataFrame([("P", s, 20260101, "A", "CA") for s in (2, 5, 9)],
-                                    "prospect_id string, touch_seq int, touch_date_key int, channel_name string, campaign_id string")
-    meta = attribution.journey_meta(touches)
-    got = sorted((r["touch_seq"], float(r["weight_position_based"])) for r in attribution.with_weights(touches, meta).collect())
+def test_position_weights_with_gaps(spark, wh):
+    touches = spark.createDataFrame([("L1", s, 20260101, "A", "CA") for s in (2, 5, 9)], wh.fact_touchpoints.schema)
+    gaps = Warehouse(**{**wh.thunks(), "fact_touchpoints": touches})
+    got = sorted((r["touch_seq"], float(r["weight_position_based"])) for r in attribution.touchpoint_weights(gaps).collect())
     assert got == [(2, 0.4), (5, 0.2), (9, 0.4)]
 
 
