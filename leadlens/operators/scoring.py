@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +26,15 @@ LABEL = "converted_flag"
 KEY = "prospect_id"
 
 
-def scoring_features(wh: Warehouse) -> DataFrame:
-    """Loaded leads with their channel and course: ids, nine features, label."""
+def scoring_features(wh: Warehouse, *more: str) -> DataFrame:
+    """Loaded leads with their channel and course: ids, nine features, label and ``more`` lead columns."""
     chans = wh.dim_channel.select("channel_name")
     courses = wh.dim_course.select("specialization")
     leads = wh.fact_leads.join(chans, "channel_name", "left_semi").join(
         courses, "specialization", "left_semi"
     )
     return leads.select(
-        "prospect_id", "lead_number", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, LABEL
+        "prospect_id", "lead_number", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, LABEL, *more
     )
 
 
@@ -134,10 +134,8 @@ def numeric_stats_frame(stats: list[NumericStats], spark) -> DataFrame:
 
 def fit_category_encoding(train: DataFrame, cols: tuple[str, ...] = CATEGORICAL_FEATURES) -> DataFrame:
     """One row per (feature, category): slot in code-point order and vector index."""
-    stacked = None
-    for c in cols:
-        part = train.select(F.lit(c).alias("feature"), F.coalesce(F.col(c), F.lit(UNKNOWN)).alias("category")).distinct()
-        stacked = part if stacked is None else stacked.unionByName(part)
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.coalesce(F.col(c), F.lit(UNKNOWN)).alias("category")) for c in cols])
+    stacked = train.select(F.explode(pairs).alias("p")).select("p.*").distinct()
     order = {c: i for i, c in enumerate(cols)}
     feat_pos = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(order[c]))])
     ranked = global_row_number(
@@ -180,8 +178,8 @@ def fit_layout(train: DataFrame) -> FeatureLayout:
     return FeatureLayout(stats, [(r[0], r[1], r[2], r[3]) for r in enc])
 
 
-def assemble_features(df: DataFrame, layout: FeatureLayout, as_vector: bool = False) -> DataFrame:
-    """Standardised numerics, then one indicator per fitted category.
+def assemble_features(df: DataFrame, layout: FeatureLayout, as_vector: bool = False, *more: str) -> DataFrame:
+    """Standardised numerics, then one indicator per fitted category; ``more`` columns stay.
 
     A value unseen in fitting sets no indicator.  The vector is built from
     JVM expressions only.
@@ -196,7 +194,22 @@ def assemble_features(df: DataFrame, layout: FeatureLayout, as_vector: bool = Fa
         slots.append(F.when(cat_cols[feature] == F.lit(category), F.lit(1.0)).otherwise(F.lit(0.0)))
     arr = F.array(*slots)
     feats = array_to_vector(arr) if as_vector else arr
-    return df.select(KEY, feats.alias("features"), LABEL)
+    return df.select(KEY, feats.alias("features"), LABEL, *more)
+
+
+def save_scorer(spark, model, layout: FeatureLayout, path: str) -> None:
+    """Store a boosted model with everything that turns a lead into its vector."""
+    model.write().overwrite().save(f"{path}/model")
+    numeric_stats_frame(layout.stats, spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/numbers")
+    encoding = spark.createDataFrame(layout.encoding, "feature string, category string, vector_index int, slot_name string")
+    encoding.coalesce(1).write.mode("overwrite").parquet(f"{path}/categories")
+
+
+def load_scorer(spark, path: str) -> tuple[GBTClassificationModel, FeatureLayout]:
+    """A model and its feature layout from what save_scorer stored."""
+    stats = {r.feature: NumericStats(r.feature, r.median, r["mean"], r.std_pop) for r in spark.read.parquet(f"{path}/numbers").collect()}
+    encoding = sorted((tuple(r) for r in spark.read.parquet(f"{path}/categories").collect()), key=lambda e: e[2])
+    return GBTClassificationModel.load(f"{path}/model"), FeatureLayout([stats[c] for c in NUMERIC_FEATURES], encoding)
 
 
 def train_logistic(train_vec: DataFrame, n_train: int, max_iter: int = 1000):
@@ -222,13 +235,13 @@ def train_gbt(train_vec: DataFrame, trees: int = GBT_TREES, rate: float = GBT_RA
     return gbt.fit(train_vec.withColumn(LABEL, F.col(LABEL).cast("double")))
 
 
-def predict_conversion(model, vec: DataFrame, threshold: float = 0.5) -> DataFrame:
+def predict_conversion(model, vec: DataFrame, threshold: float = 0.5, *more: str) -> DataFrame:
     """Positive-class probability and the thresholded class (>= threshold)."""
     scored = model.transform(vec)
     p = vector_to_array("probability")[1]
     return scored.select(
         KEY, LABEL, p.alias("probability"),
-        F.when(p >= threshold, 1).otherwise(0).alias("prediction"),
+        F.when(p >= threshold, 1).otherwise(0).alias("prediction"), *more,
     )
 
 

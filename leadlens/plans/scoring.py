@@ -1,35 +1,65 @@
 """Lead-scoring jobs: features, split, fitted preprocessing, both models,
 holdout evaluation, published scores and the gains tables.
 
-Fitting is eager and runs many Spark jobs, so a session fits each model once
-per (source folder, parameters) and reuses it for every scoring report.
+Fitting is eager and runs many Spark jobs, so reports over the same unchanged files
+share one fit.  New or replaced files lead to new features and new models.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.functions import round_half_even
-from leadlens.operators import metrics, scoring
+from leadlens.functions import date_from_key, round_half_even
+from leadlens.operators import explanations, metrics, scoring
 from leadlens.operators.scoring import LABEL
 from leadlens.plans.load import extracts, loaded
+from leadlens.session import checkpoint_root, scratch_path
 from leadlens.sources.warehouse_io import export_csv
 
 
 @dataclass
 class FittedModels:
+    """One split and its preprocessing; each model is trained when first asked for."""
+
     features: DataFrame
     split: DataFrame
     layout: scoring.FeatureLayout
-    logistic: object
-    gbt: object
-    test_vec: DataFrame
+    trees: int
+    seed: int
+
+    @cached_property
+    def train_vec(self) -> DataFrame:
+        train = self.split.filter(F.col("split") == "train")
+        return scoring.assemble_features(train, self.layout, as_vector=True).checkpoint(eager=True)
+
+    @cached_property
+    def test_vec(self) -> DataFrame:
+        return scoring.assemble_features(self.split.filter(F.col("split") == "test"), self.layout, as_vector=True)
+
+    @cached_property
+    def logistic(self):
+        return scoring.train_logistic(self.train_vec, self.train_vec.count())
+
+    @cached_property
+    def gbt(self):
+        return scoring.train_gbt(self.train_vec, trees=self.trees, seed=self.seed)
 
 
-_FITTED: dict[tuple, FittedModels] = {}
+#: The last fit, under the state of the files that it learned from.
+_LAST: dict[tuple, FittedModels] = {}
+LEARNED_FROM = ("leads_raw", "crm_lead_timeline", "channel_mapping", "campaign_master")
+
+
+def _state(spark: SparkSession, source_dir: str) -> tuple:
+    """Names, sizes and times of the files behind the features."""
+    paths = [f"{source_dir.rstrip('/')}/{t}.parquet" for t in LEARNED_FROM]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", F.col("modificationTime").cast("string"))
+    return tuple(sorted(tuple(r) for r in files.collect()))
 
 
 def scoring_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,22 +91,16 @@ def assembled_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def fit_models(
     spark: SparkSession, source_dir: str, trees: int = scoring.GBT_TREES, seed: int = scoring.SEED
 ) -> FittedModels:
-    """Split, fit preprocessing on the training rows, and fit both models once."""
-    key = (spark.sparkContext.applicationId, source_dir, trees, seed)
-    if key in _FITTED:
-        return _FITTED[key]
-    feats = scoring_features(spark, source_dir)
-    split = scoring.stratified_split(feats, seed=seed).checkpoint(eager=True)
-    train = split.filter(F.col("split") == "train")
-    layout = scoring.fit_layout(train)
-    train_vec = scoring.assemble_features(train, layout, as_vector=True).checkpoint(eager=True)
-    n_train = train_vec.count()
-    logistic = scoring.train_logistic(train_vec, n_train)
-    gbt = scoring.train_gbt(train_vec, trees=trees, seed=seed)
-    test_vec = scoring.assemble_features(split.filter(F.col("split") == "test"), layout, as_vector=True)
-    fitted = FittedModels(feats, split, layout, logistic, gbt, test_vec)
-    _FITTED[key] = fitted
-    return fitted
+    """Split the leads and fit the preprocessing on the training rows."""
+    key = (spark.sparkContext.applicationId, source_dir, _state(spark, source_dir), trees, seed)
+    if key not in _LAST:
+        checkpoint_root(spark)
+        feats = scoring_features(spark, source_dir)
+        split = scoring.stratified_split(feats, seed=seed).checkpoint(eager=True)
+        layout = scoring.fit_layout(split.filter(F.col("split") == "train"))
+        _LAST.clear()
+        _LAST[key] = FittedModels(split.drop("split"), split, layout, trees, seed)
+    return _LAST[key]
 
 
 def train_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,9 +146,8 @@ def top_feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
 def lead_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every lead scored 0-100 by the boosted model, with its score decile."""
     m = fit_models(spark, source_dir)
-    vec = scoring.assemble_features(m.features, m.layout, as_vector=True)
-    p = scoring.predict_conversion(m.gbt, vec)
-    scored = p.join(m.features.select("prospect_id", "lead_number"), "prospect_id").select(
+    vec = scoring.assemble_features(m.features, m.layout, True, "lead_number")
+    scored = scoring.predict_conversion(m.gbt, vec, 0.5, "lead_number").select(
         "prospect_id",
         "lead_number",
         LABEL,
@@ -136,6 +159,58 @@ def lead_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def holdout_classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of the boosted model on the holdout leads."""
+    m = fit_models(spark, source_dir)
+    return metrics.classification_report(_holdout_scores(m, m.gbt), "prediction", LABEL)
+
+
+def lead_score_explanations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each feature raises or lowers every lead's score."""
+    m = fit_models(spark, source_dir)
+    path = scratch_path(spark, "explained_model")
+    scoring.save_scorer(spark, m.gbt, m.layout, path)
+    return explanations.explain(m.features, f"{path}/model", m.gbt.treeWeights, m.layout)
+
+
+def train_scorer(spark: SparkSession, source_dir: str, model_dir: str, before: dt.date) -> None:
+    """Learn the boosted model and its preprocessing from leads created before a day, and store them."""
+    checkpoint_root(spark)
+    feats = scoring.scoring_features(loaded(spark, source_dir), "created_date_key")
+    known = feats.where(date_from_key("created_date_key") < F.lit(before)).checkpoint()
+    layout = scoring.fit_layout(known)
+    model = scoring.train_gbt(scoring.assemble_features(known, layout, as_vector=True).checkpoint())
+    scoring.save_scorer(spark, model, layout, model_dir)
+
+
+def score_leads(spark: SparkSession, source_dir: str, model_dir: str, since: dt.date) -> DataFrame:
+    """Leads created from a day on, scored 0-100 with a stored model."""
+    model, layout = scoring.load_scorer(spark, model_dir)
+    more = ("lead_number", "created_date_key")
+    feats = scoring.scoring_features(loaded(spark, source_dir), "created_date_key")
+    new = feats.where(date_from_key("created_date_key") >= F.lit(since))
+    scored = scoring.predict_conversion(model, scoring.assemble_features(new, layout, True, *more), 0.5, *more)
+    return scored.select(
+        "prospect_id", "lead_number", date_from_key("created_date_key").alias("created_date"), LABEL,
+        round_half_even(F.col("probability") * 100.0, 2).alias("lead_score"), F.col("prediction").alias("predicted_flag"),
+    )
+
+
+#: Leads created from this day on are scored by what earlier ones taught.
+NEW_SINCE = dt.date(2026, 9, 1)
+
+
+def score_new_leads(spark: SparkSession, source_dir: str, out_dir: str | None = None, since: dt.date = NEW_SINCE) -> DataFrame:
+    """Train on earlier leads, store the model, and write the scores of newer ones.
+
+    With a stored model from an earlier run, score_leads alone does the regular job.
+    """
+    out = out_dir or scratch_path(spark, "new_scores")
+    train_scorer(spark, source_dir, f"{out}/scorer", since)
+    score_leads(spark, source_dir, f"{out}/scorer", since).write.mode("overwrite").parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
+
+
 def population_decile_lift(spark: SparkSession, source_dir: str) -> DataFrame:
     s = lead_scores(spark, source_dir)
     return metrics.decile_lift(s, "lead_score_decile", "lead_score", LABEL)
@@ -148,6 +223,7 @@ def run_scoring(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame
     model_comparison(spark, source_dir).write.mode("overwrite").json(f"{out}/model_comparison")
     export_csv(holdout_decile_lift(spark, source_dir), f"{out}/lead_score_deciles", single_file=True)
     export_csv(top_feature_importances(spark, source_dir), f"{out}/top_feature_importances", single_file=True)
+    export_csv(holdout_classification_report(spark, source_dir), f"{out}/holdout_classification_report", single_file=True)
     export_csv(scores, f"{out}/lead_scores")
     return spark.read.schema(
         "prospect_id string, lead_number bigint, converted_flag int, lead_score double, lead_score_decile int"

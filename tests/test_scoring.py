@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from leadlens.operators import explanations
 from leadlens.operators import scoring as ops
 from leadlens.plans import scoring
+from leadlens.session import scratch_path
+from leadlens.sources import schemas
 
 
 def test_median_and_deviation(spark):
@@ -62,3 +66,54 @@ def test_model_laws(spark, fitted):
     top = ops.feature_importances(fitted.gbt, fitted.layout, spark).collect()
     assert [r["rank"] for r in top] == list(range(1, 11))
     assert all(a["importance"] >= b["importance"] for a, b in zip(top, top[1:]))
+
+
+def test_explanations_add_up_to_the_score(spark, fitted):
+    path = scratch_path(spark, "model")
+    ops.save_scorer(spark, fitted.gbt, fitted.layout, path)
+    model, layout = ops.load_scorer(spark, path)
+    assert layout == fitted.layout
+    rows = explanations.explain(fitted.features, f"{path}/model", model.treeWeights, layout).collect()
+    vectors = ops.assemble_features(fitted.features, layout, as_vector=True)
+    scores = {r.prospect_id: r.probability for r in ops.predict_conversion(model, vectors).collect()}
+    by_lead = {}
+    for r in rows:
+        by_lead.setdefault(r.prospect_id, []).append(r)
+    assert by_lead.keys() == scores.keys()
+    for lead, parts in by_lead.items():
+        assert len(parts) == 9
+        assert sum(r.contribution for r in parts) == pytest.approx(parts[0].log_odds - parts[0].base_value, abs=1e-9)
+        assert parts[0].log_odds == pytest.approx(math.log(scores[lead] / (1 - scores[lead])), abs=1e-6)
+
+
+def test_shapley_values_equal_all_orders():
+    from itertools import permutations
+
+    kept = [0.3, 0.6, 0.5]
+    table = explanations._shapley(2.0, kept)
+    for pattern in range(8):
+        met = [pattern >> i & 1 for i in range(3)]
+        worth = lambda present: 2.0 * math.prod(met[i] if i in present else kept[i] for i in range(3))
+        for i in range(3):
+            gains = [worth(o[: o.index(i) + 1]) - worth(o[: o.index(i)]) for o in permutations(range(3))]
+            assert table[pattern, i] == pytest.approx(sum(gains) / 6)
+
+
+def test_new_leads_are_scored_from_the_stored_files(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(ops.train_gbt, "__defaults__", (5, *ops.train_gbt.__defaults__[1:]))
+    out = scratch_path(spark, "scores")
+    first = scoring.score_new_leads(spark, small_dir, out).collect()
+    assert first and all(r.created_date >= scoring.NEW_SINCE for r in first)
+    again = scoring.score_leads(spark.newSession(), small_dir, f"{out}/scorer", scoring.NEW_SINCE).collect()
+    assert sorted(again) == sorted(first)
+
+
+def test_replaced_files_lead_to_a_new_fit(spark, small_dir, tmp_path):
+    for name in schemas.EXTRACTS:
+        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+    before = scoring.fit_models(spark, str(tmp_path), trees=2)
+    assert scoring.fit_models(spark, str(tmp_path), trees=2) is before
+    half = spark.read.parquet(f"{small_dir}/crm_lead_timeline.parquet").limit(200).toPandas()
+    half.to_parquet(tmp_path / "crm_lead_timeline.parquet", coerce_timestamps="us")
+    after = scoring.fit_models(spark, str(tmp_path), trees=2)
+    assert 0 < after.features.count() <= 200 < before.features.count()
