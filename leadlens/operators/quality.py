@@ -171,18 +171,23 @@ def reconcile_counts(observed: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
-# Column width limits of the warehouse schema (text columns).
+# Most characters of the warehouse schema's text columns, and most digits of its
+# shorter numbers.
 WIDTH_LIMITS = {
-    "dim_channel": {"channel_name": 60, "channel_group": 40},
-    "dim_campaign": {"campaign_id": 40, "campaign_name": 120, "objective": 40},
+    "dim_date": {"day_name": 3},
+    "dim_stage": {"stage_name": 30},
+    "dim_channel": {"channel_name": 50, "channel_group": 30},
+    "dim_campaign": {"campaign_id": 40, "campaign_name": 120, "objective": 30},
     "dim_course": {"specialization": 80},
     "fact_leads": {
-        "prospect_id": 64,
-        "lead_origin": 60,
+        "prospect_id": 60,
+        "lead_origin": 50,
         "current_occupation": 60,
         "city": 60,
         "last_activity": 80,
     },
+    "fact_touchpoints": {"touch_seq": 2},
+    "fact_spend": {"impressions": 12, "clicks": 12},
 }
 
 
@@ -232,7 +237,7 @@ def constraint_violations(wh: Warehouse) -> DataFrame:
     }
     unique = {
         "dim_date": ["full_date"], "dim_channel": ["channel_name"], "dim_campaign": ["campaign_id"],
-        "dim_course": ["specialization"], "fact_leads": ["lead_number"],
+        "dim_course": ["specialization"],
     }
     for tbl, keys in primary.items():
         df = getattr(wh, tbl)
@@ -267,22 +272,26 @@ def constraint_violations(wh: Warehouse) -> DataFrame:
     row_rule("dim_date", "check", "is_weekend_flag", wh.dim_date, ~F.col("is_weekend").isin(0, 1))
     row_rule("dim_channel", "check", "is_paid_flag", wh.dim_channel, ~F.col("is_paid").isin(0, 1))
     row_rule("fact_leads", "check", "converted_flag", leads, ~F.col("converted_flag").isin(0, 1))
-    row_rule(
-        "fact_leads", "check", "conversion_consistency", leads,
-        F.when(F.col("converted_flag") == 1, (stage != 5) | enr.isNull() | com.isNull())
-        .otherwise((stage >= 5) | enr.isNotNull() | com.isNotNull()),
-    )
+    flag = F.col("converted_flag")
+    enrolled = (flag == 1) & enr.isNotNull() & (stage == 5) & com.isNotNull()
+    still_open = (flag == 0) & enr.isNull() & (stage < 5) & com.isNull()
+    row_rule("fact_leads", "check", "conversion_consistency", leads, ~(enrolled | still_open))
     row_rule(
         "fact_spend", "check", "non_negative", spend,
         (F.col("impressions") < 0) | (F.col("clicks") < 0) | (F.col("spend_inr") < 0),
     )
     row_rule("fact_spend", "check", "clicks_within_impressions", spend, F.col("clicks") > F.col("impressions"))
     not_null = {
+        "dim_date": [
+            "full_date", "day_name", "is_weekend", "week_start_date", "month_start_date", "month_num", "quarter_num", "year_num"
+        ],
+        "dim_stage": ["stage_name"],
         "fact_leads": ["created_date_key", "channel_name", "max_stage_key", "converted_flag"],
         "fact_touchpoints": ["touch_date_key", "channel_name"],
         "fact_spend": ["impressions", "clicks", "spend_inr"],
-        "dim_campaign": ["campaign_name", "channel_name"],
-        "dim_channel": ["channel_group", "is_paid"],
+        "dim_campaign": ["campaign_id", "campaign_name", "channel_name"],
+        "dim_channel": ["channel_name", "channel_group", "is_paid"],
+        "dim_course": ["specialization"],
     }
     for tbl, cols in not_null.items():
         df = getattr(wh, tbl)
@@ -291,7 +300,7 @@ def constraint_violations(wh: Warehouse) -> DataFrame:
     for tbl, limits in WIDTH_LIMITS.items():
         df = getattr(wh, tbl)
         for c, width in limits.items():
-            row_rule(tbl, "width", f"{c}_over_{width}", df, F.length(c) > width)
+            row_rule(tbl, "width", f"{c}_over_{width}", df, F.length(F.abs(c).cast("string") if df.schema[c].dataType.typeName() != "string" else F.col(c)) > width)
     for tbl, rules in row_rules.items():
         counts = getattr(wh, tbl).agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
         rows = F.explode(
