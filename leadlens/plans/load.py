@@ -22,6 +22,7 @@ from leadlens.operators.warehouse import (
     merge_dimension,
     stage_warehouse,
 )
+from leadlens.session import remove_folder, scratch_path
 from leadlens.sources.extracts import Extracts, read_extracts
 from leadlens.sources.warehouse_io import (
     begin_version,
@@ -97,7 +98,7 @@ def run_load(
     stg = stage_warehouse(src, calendar)
     existing = read_warehouse(spark, root) if committed_versions(spark, root) else None
     n, path = begin_version(spark, root)
-    staging = f"{path}/_staging"
+    staging = scratch_path(spark, "staging")
     # Each staged fact is computed once, with its rule verdicts, and read
     # back; the loaded rows and the quarantine are both cut from that copy.
     swh = stg.warehouse
@@ -124,6 +125,7 @@ def run_load(
     write_tables({"quarantine": quarantine}, path)
     write_quality_log(load_quality_log(src, stg), f"{path}/load_quality_log")
     commit_version(spark, root, n)
+    remove_folder(spark, staging)
     wh = read_warehouse(spark, root)
     register_views(spark, wh, report_views(wh))
     quarantine = spark.read.parquet(f"{path}/quarantine")

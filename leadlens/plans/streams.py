@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.plans.load import extracts, staged
 from leadlens.session import scratch_path
-from leadlens.streaming import jobs
+from leadlens.streaming import jobs, matching
 from leadlens.streaming.jobs import TOUCH_OUT
 
 
@@ -55,3 +55,11 @@ def spend_stream_daily(spark: SparkSession, source_dir: str) -> DataFrame:
         f"{base}/table", f"{base}/checkpoint",
     ))
     return jobs.latest_spend_totals(spark, f"{base}/table")
+
+
+def touch_lead_stream_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Touches matched to the leads created within the next 30 days."""
+    target, folder = scratch_path(spark, "touch_lead_match"), source_dir.rstrip("/")
+    landed = [exact_file_glob(f"{folder}/{t}.parquet") for t in ("touchpoints", "crm_lead_timeline")]
+    _run(matching.start_touch_lead_match(spark, *landed, extracts(spark, source_dir).channel_mapping, target))
+    return matching.matched_touches(spark, target)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from leadlens.plans import reports, scoring
+from leadlens.plans import reports, scoring, streams
 from leadlens.sql import reference_sql
 from tests.helpers import assert_same_rows, duckdb_rows
 
 SQL = reference_sql()
-JOBS = {name: getattr(reports, name, None) or getattr(scoring, name) for name in SQL}
+JOBS = {name: next(getattr(m, name) for m in (reports, scoring, streams) if hasattr(m, name)) for name in SQL}
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
