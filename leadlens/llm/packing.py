@@ -13,7 +13,9 @@ other.  An empty table gives no pieces.  Columns other than ``doc_id`` and
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,24 +31,73 @@ TOKENS = "doc_id long, part int, part_offset long, n_tokens long, ids binary"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def _tokenise(tokenizer_file: str):
-    def run(batches):
+#: Words of these characters alone are cut into pieces here; others go to the tokenizer whole.
+_PLAIN = re.compile(r"[!-;=-~À-ÖØ-öø-ÿ]*")
+#: The vocabulary's own split, for lower-case plain words: short forms, letters, single digits, other signs.
+_PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+PIECES_PER_TEXT = 500
+
+
+class _Encoder:
+    """Token ids of words, each worked out once by a worker process."""
+
+    def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, known, at = Tokenizer.from_file(tokenizer_file), {}, 0
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def learn(self, texts: list[list[str]]) -> dict[str, bytes]:
+        """Ids of all words of the texts as packed 32-bit numbers."""
+        for cache in (self.words, self.pieces):
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
+        new = {w for words in texts for w in words}.difference(self.words)
+        cut = {w: _PIECE.findall(w.lower()) for w in new if _PLAIN.fullmatch(w)}
+        self._learn_pieces(sorted({p for pieces in cut.values() for p in pieces}.difference(self.pieces)))
+        for word, pieces in cut.items():
+            self.words[word] = b"".join([self.pieces[p] for p in pieces])
+        rest = list(new.difference(cut))
+        for word, ids in zip(rest, self._encode(rest), strict=True):
+            self.words[word] = ids.tobytes()
+        return self.words
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn_pieces(self, new: list[str]) -> None:
+        """Encode many pieces as one text; each ends with the one token that closes a word."""
+        groups = [new[i : i + PIECES_PER_TEXT] for i in range(0, len(new), PIECES_PER_TEXT)]
+        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups]), strict=True):
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) != len(group):
+                raise ValueError("the tokenizer doesn't close every word with one token")
+            packed = ids.tobytes()
+            for piece, start, end in zip(group, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+                self.pieces[piece] = packed[4 * start : 4 * end]
+
+
+@lru_cache(1)
+def _encoder(tokenizer_file: str) -> _Encoder:
+    return _Encoder(tokenizer_file)
+
+
+def _tokenise(tokenizer_file: str):
+    def run(batches):
+        encoder, at = _encoder(tokenizer_file), 0
         part, end = TaskContext.get().partitionId(), np.uint32(END_ID).tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 rows = batch.slice(first, 256)
                 # This vocabulary never joins text across a space or a line feed.
                 texts = [(t or "").replace("\n", " ").split(" ") for t in rows.column("text").to_pylist()]
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                new = list({w for words in texts for w in words if w not in known})
-                for word, coded in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                    known[word] = np.array(coded.ids, np.uint32).tobytes()
-                ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
+                known = encoder.learn(texts)
+                ids = [b"".join([known[w] for w in words]) + end for words in texts]
                 n = np.array([len(x) // 4 for x in ids], np.int64)
                 offsets = at + np.cumsum(n) - n
                 at += int(n.sum())
