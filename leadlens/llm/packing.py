@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from leadlens.session import scratch_path
 
 END_ID = 1
-CACHED_WORDS = 400_000  # memory bound of a worker's cache; results don't depend on it
+#: Memory bounds of a worker's caches; results don't depend on them.
+CACHED_WORDS, CACHED_PIECES = 400_000, 1_000_000
 TOKENS = "doc_id long, part int, part_offset long, n_tokens long, ids binary"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -34,7 +35,9 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 #: Words of these characters alone are cut into pieces here; others go to the tokenizer whole.
 _PLAIN = re.compile(r"[!-;=-~À-ÖØ-öø-ÿ]*")
 #: The vocabulary's own split, for lower-case plain words: short forms, letters, single digits, other signs.
-_PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+_PIECE = re.compile(r"\n|'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ\n]+")
+#: Stands between words while their packed ids are joined: no id comes near it, at any offset.
+_GAP = b"\xff" * 8
 PIECES_PER_TEXT = 500
 
 
@@ -54,15 +57,17 @@ class _Encoder:
 
     def learn(self, texts: list[list[str]]) -> dict[str, bytes]:
         """Ids of all words of the texts as packed 32-bit numbers."""
-        for cache in (self.words, self.pieces):
-            if len(cache) > CACHED_WORDS:
+        for cache, most in ((self.words, CACHED_WORDS), (self.pieces, CACHED_PIECES)):
+            if len(cache) > most:
                 cache.clear()
-        new = {w for words in texts for w in words}.difference(self.words)
-        cut = {w: _PIECE.findall(w.lower()) for w in new if _PLAIN.fullmatch(w)}
-        self._learn_pieces(sorted({p for pieces in cut.values() for p in pieces}.difference(self.pieces)))
-        for word, pieces in cut.items():
-            self.words[word] = b"".join([self.pieces[p] for p in pieces])
-        rest = list(new.difference(cut))
+        new = set().union(*texts).difference(self.words)
+        plain = [w for w in new if _PLAIN.fullmatch(w)]
+        # One search over all plain words; the line feeds between them are pieces of their own.
+        pieces = _PIECE.findall("\n".join(plain).lower())
+        self._learn_pieces(list(set(pieces).difference(self.pieces, "\n")))
+        self.pieces["\n"] = _GAP
+        self.words.update(zip(plain, b"".join([self.pieces[p] for p in pieces]).split(_GAP), strict=True) if plain else ())
+        rest = list(new.difference(plain))
         for word, ids in zip(rest, self._encode(rest), strict=True):
             self.words[word] = ids.tobytes()
         return self.words
