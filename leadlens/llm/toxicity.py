@@ -25,7 +25,8 @@ EVIDENCE = 24.0  # least likelihood-ratio statistic of a lexicon entry
 CACHED_WORDS = 300_000  # memory bound of a worker's cache; results don't depend on it
 READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "l", "+": "t"}
 SWAP, SKIP, UNREAD = 1.0, 0.5, 6.0  # costs of a substituted, a dropped and a dropped but readable character
-_ODD = re.compile(rf"[{re.escape(''.join(READINGS))}]|[^\W\d_][^\w\s]*[\d._*\-]+[^\W\d_]|([^\W\d_])\1\1")
+# Symbols between two letters are read once only: long rows of dots are common.
+_ODD = re.compile(rf"[{re.escape(''.join(READINGS))}]|[^\W\d_][^\w\s]*+(?:(?<=[.*\-])|[\d_][\d._*\-]*+)[^\W\d_]|([^\W\d_])\1\1")
 _SPACED = re.compile(r"(?<!\w)[\w@$!|+](?:[ ._*\-][\w@$!|+]){2,}(?!\w)")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -54,20 +55,25 @@ def language_model(docs: DataFrame) -> np.ndarray:
 def restore(word: str, model: np.ndarray) -> str:
     """The likeliest plain spelling of an obfuscated word."""
     code = lambda c: ord(c) - 96 if "a" <= c <= "z" else 27 + ord(c) % 5
-    paths = {(0, 0, ""): (0.0, "")}
+    # A state holds its cost, the length of its reading and the reading's letters, last one first.
+    paths = {(0, 0, ""): (0.0, 0, None)}
     for c in word.lower():
         following: dict = {}
-        for (a, b, last), (cost, text) in paths.items():
+        for (a, b, last), (cost, size, text) in paths.items():
             steps = [(c, 0.0)] if c.isalpha() else [(x, SWAP) for x in READINGS.get(c, "")]
-            options = [(a, b, last, cost + (UNREAD if c in READINGS and c != last else SKIP), text)] if c == last or not c.isalpha() else []
-            options += [(b, code(x), x, cost + paid - model[a, b, code(x)], text + x) for x, paid in steps]
-            for p, q, x, total, out in options:
+            options = [(a, b, last, cost + (UNREAD if c in READINGS and c != last else SKIP), size, text)] if c == last or not c.isalpha() else []
+            options += [(b, code(x), x, cost + paid - model[a][b][code(x)], size + 1, (x, text)) for x, paid in steps]
+            for p, q, x, total, length, out in options:
                 if total < following.get((p, q, x), (math.inf,))[0]:
-                    following[p, q, x] = total, out
+                    following[p, q, x] = total, length, out
         paths = following
     # A longer reading pays for more letters, so readings are compared per letter.
-    ends = [((cost - model[a, b, 0]) / (len(text) + 1), text) for (a, b, _), (cost, text) in paths.items()]
-    return min(ends)[1]
+    _, text = min((((cost - model[a][b][0]) / (size + 1), text) for (a, b, _), (cost, size, text) in paths.items()), key=lambda end: end[0])
+    letters = []
+    while text:
+        letter, text = text
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def _features(word: str, model: np.ndarray) -> frozenset[str]:
@@ -81,6 +87,7 @@ def _features(word: str, model: np.ndarray) -> frozenset[str]:
 def _texts(batches, model):
     """Each row's doc_id, label and set of features."""
     known: dict[str, frozenset[str]] = {}
+    model = model.tolist()  # lists are faster to read one value at a time
     for batch in batches:
         labels = batch.column("toxic").to_pylist() if "toxic" in batch.schema.names else [None] * batch.num_rows
         for doc, text, label in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), labels, strict=True):
