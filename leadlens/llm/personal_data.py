@@ -28,7 +28,8 @@ KINDS = ("email", "ip", "card", "phone")
 FURTHER_KINDS = ("name", "address", "account")  # found as candidates only
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A match never starts inside a run of digits, so long runs are read once.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOOSE_PHONE = re.compile(r"(?<![\w+.,-])\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,8}){1,4}(?![\w-]|[.,][0-9])")
@@ -36,7 +37,7 @@ LOOSE_EMAIL = re.compile(r"\b[A-Za-z0-9._]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,6
 _STREET = r"(?:Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Dr|Boulevard|Blvd|Way|Square|Court|Place)\b"
 ADDRESS = re.compile(
     rf"\b[0-9]{{1,5}}[a-z]?,? (?:[A-Z][\w'-]+ ){{1,3}}{_STREET}(?:,? [A-Z][a-z]+)*(?:,? (?:[A-Z]{{2}} )?[0-9]{{5}}\b)?"
-    r"|\b[A-ZÄÖÜ][\w-]*(?:straße|strasse|weg|platz|gasse|allee) [0-9]{1,4}[a-z]?\b(?:, [0-9]{5} [A-ZÄÖÜ]\w+)?"
+    r"|\b[A-ZÄÖÜ][\w-]{0,60}(?:straße|strasse|weg|platz|gasse|allee) [0-9]{1,4}[a-z]?\b(?:, [0-9]{5} [A-ZÄÖÜ]\w+)?"
     r"|\b[0-9]{1,4},? (?:rue|avenue|boulevard|place) (?:(?:de|du|des|la|le) |de l')*[A-ZÉ][\w-]+(?:, [0-9]{5} [A-ZÉ]\w+)?"
     r"|\b(?:Calle|Avenida|Plaza) (?:(?:de|del|la|los) )*[A-ZÁÉ]\w+,? [0-9]{1,4}\b(?:, [0-9]{5} [A-ZÁÉ]\w+)?"
 )
@@ -120,12 +121,15 @@ def votes(text: str, kind: str, start: int, end: int) -> int:
 
 
 def _candidates(text: str, base: list) -> list:
-    out = []
+    out, taken = [], bytearray(len(text))
+    for _, a, b in base:
+        taken[a:b] = b"\1" * (b - a)
     for kind, pattern in (("email", LOOSE_EMAIL), ("account", ACCOUNT), ("address", ADDRESS), ("phone", LOOSE_PHONE), ("name", NAME)):
         for m in pattern.finditer(text):
             if kind == "phone" and not 7 <= len(re.sub("[^0-9]", "", m[0])) <= 13:
                 continue
-            if all(m.end() <= a or b <= m.start() for _, a, b in base + [c[:3] for c in out]):
+            if taken.find(1, *m.span()) < 0:
+                taken[m.start() : m.end()] = b"\1" * len(m[0])
                 out.append((kind, *m.span(), votes(text, kind, *m.span())))
     return out
 

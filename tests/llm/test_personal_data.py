@@ -2,7 +2,7 @@
 
 import re
 
-from leadlens.llm.personal_data import DOMAIN, base_spans, find_personal_data, votes
+from leadlens.llm.personal_data import DOMAIN, _candidates, base_spans, find_personal_data, votes
 
 
 def test_spans(spark):
@@ -26,3 +26,10 @@ def test_names_addresses_accounts_and_local_numbers(spark):
     rows = find_personal_data(spark, docs).orderBy("doc_id").collect()
     assert [[(s.kind, s.start, s.end) for s in r.added] for r in rows] == [[(k, len(c), len(c + f))] for k, (c, f) in texts.items()]
     assert votes("x 4111 1111 1111 1111", "card", 2, 21) == 3
+
+
+def test_long_texts_and_crowded_candidates():
+    assert base_spans("7" * 1_000_000) == []
+    text = "dotted 1.1.1.1.1.1 then 300.1.1.1 and 00010.1.1.1, " + "Anna Miller, " * 20_000
+    assert [(k, text[a:b]) for k, a, b in base_spans(text)] == [("ip", "1.1.1.1"), ("ip", "00010.1.1.1")]
+    assert len(_candidates(text, base_spans(text))) == 20_000
