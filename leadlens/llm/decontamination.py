@@ -5,7 +5,9 @@ placeholders.  Windows of template words are looked up in a hash table of the
 benchmark's windows, which comes in blocks of bounded size.  Matches that follow each
 other in both the item and the document add up, so inserted, lost or changed words only
 cost the windows around them.  Names must map one to one over all of them; numbers and
-units may take any value in each slot.
+units may take any value in each slot.  A window in which ordinary words are the minority
+says little once its values are gone, so it only matches with the same values: rows of
+numbers or names don't match each other.
 
 Null and empty texts match nothing.  Items shorter than a window are matched whole.
 """
@@ -47,6 +49,12 @@ def template(word: str) -> tuple[str, str | None]:
     return core.lower(), None
 
 
+def window_key(words: list[tuple[str, str | None]]) -> tuple:
+    """What a window is looked up by: its templates, or its values if those prevail."""
+    ordinary = sum(value is None and any(map(str.isalpha, name)) for name, value in words)
+    return tuple(words) if 2 * ordinary < len(words) else tuple(name for name, _ in words)
+
+
 def _consistent(pairs: set) -> bool:
     return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
 
@@ -84,14 +92,13 @@ def covered_words(hits: list[tuple[int, int, int, frozenset]], whole: int) -> in
 def _scan(block):
     def run(batches):
         items = {i: [template(w) for w in text.split()] for i, text in block.value}
-        table = defaultdict(list)
+        table, heads = defaultdict(list), set()  # a window can only start where its first two words do
         for item, words in items.items():
             size = min(WINDOW, len(words))
             for at in range(len(words) - size + 1):
-                table[tuple(t for t, _ in words[at : at + size])].append((item, at))
+                table[window_key(words[at : at + size])].append((item, at))
+                heads.add(tuple(t for t, _ in words[at : at + min(size, 2)]))
         sizes = sorted({len(k) for k in table})
-        # A window can only start where its first two words do.
-        heads = {k[:2] for k in table}
         known: dict[str, tuple[str, str | None]] = {}
         for batch in batches:
             out = []
@@ -107,7 +114,7 @@ def _scan(block):
                 starts = [i for i, pair in enumerate(zip(names, names[1:] + [None])) if pair in heads or sizes[:1] == [1]]
                 for i in starts:
                     for size in sizes:
-                        for item, at in table.get(tuple(names[i : i + size]), ()):
+                        for item, at in table.get(window_key(words[i : i + size]), ()):
                             pairs = frozenset((items[item][at + k][1], words[i + k][1]) for k in range(size) if names[i + k] == "<name>")
                             if _consistent(pairs):
                                 hits[item].append((i, at, size, pairs))
