@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlens.llm.samples import distinct_texts
 from leadlens.llm.text_arrays import bounded, flat_text, mixed, span_hashes, word_spans
 
 _GNU = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
@@ -170,7 +171,7 @@ def _classify(shared):
 def find_licences(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row per licence notice: its document, place, text, family, probability and likeness."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sample = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS)
+    sample = distinct_texts(docs, TRAINING_TEXTS)
     # Whole paragraphs only: a single line of a wrapped notice would pass for ordinary text.
     pieces = sample.select(F.explode(F.split("text", r"\n[\W_]*\n|(?<=[.!?])\s")).alias("p")).where(F.length("p") > 3)
     ordinary = [r.p for r in pieces.orderBy(F.xxhash64("p")).limit(TRAINING_PARAGRAPHS).collect()]
