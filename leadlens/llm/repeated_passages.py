@@ -1,14 +1,17 @@
 """Remove passages that repeat across documents, found with FM-indexes over words.
 
 A window is 13 consecutive words.  Neighbouring windows that share their anchor, the
-six-word run with the smallest hash, travel together as one segment, so equal windows
+three-word run with the smallest hash, travel together as one segment, so equal windows
 of all documents meet in one shard.  Each shard builds an FM-index of its segments (a
 wavelet matrix over the Burrows-Wheeler transform) and searches every window backward.
 The interval of a window's matches gives the smallest document that holds it.  A word
 goes if a window over it also starts in a document with a smaller id.
 
-Anchors that hold over a ten-thousandth of all segments would crowd one shard, so
-their windows travel alone, keyed by all 13 words.  Shards compare 32-bit word ids.
+Anchors of more than ``HOT_SEGMENTS`` segments, estimated from an even sample, would crowd
+a shard, so their windows travel alone, keyed by all 13 words.  Segments are most of what
+moves between tasks: common words travel as 16-bit codes and the others as 64-bit hashes,
+so shards compare full hashes whatever the coding.  They move in ``PASSES`` parts, each
+removed before the next, which bounds the disk that the job needs.
 
 Null and empty texts have no words.  Rows without doc_id keep all words and remove
 none.  Repeated rows and repeated ids keep a row each; equal ids never remove each other.
@@ -23,11 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.text_arrays import bounded, flat_text, span_hashes, window_hashes, word_spans
+from leadlens.llm.text_arrays import bounded, flat_text, mixed, span_hashes, window_hashes, word_spans
 from leadlens.session import scratch_path
 
-WINDOW, ANCHOR = 13, 6
-HOT_SHARE = 10_000  # at most so many anchors are hot
+WINDOW, ANCHOR = 13, 3
+PASSES = 2
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+HOT_SEGMENTS = 400_000
+SAMPLED = 64  # one in so many segments is counted to find hot anchors
+RARE = 65_535  # code of a word without a code; so many words have one
+LEAST_REPEATS = 4  # within a stretch of text, for a word to be counted as common
 SEGMENTS_PER_SHARD = 400_000
 SEARCHED_AT_ONCE = 1 << 18
 
@@ -56,28 +64,47 @@ def segments(text: pa.Array, hot: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _crowds(batches):
-    """Anchors met more than once in a stretch of text, and the number of all segments."""
+    """Counts of all segments, of sampled anchors and of words that repeat in a stretch of text."""
     for rows in bounded(batches):
-        *_, key = segments(rows.column("text"), np.zeros(0, np.uint64))
-        keys, n = np.unique(key, return_counts=True)
-        often = n > 1
-        yield pa.RecordBatch.from_arrays([pa.array([None, *keys[often].view(np.int64).tolist()], pa.int64()), pa.array([len(key), *n[often].tolist()], pa.int64())], ["key", "n"])
+        words, row, place, *_, key = segments(rows.column("text"), np.zeros(0, np.uint64))
+        doc = rows.column("doc_id").to_numpy()[row].view(np.uint64)
+        anchors, n = np.unique(key[mixed(mixed(doc) + place.view(np.uint64)) % np.uint64(SAMPLED) == 0], return_counts=True)
+        common, m = np.unique(words, return_counts=True)
+        common, m = common[m >= LEAST_REPEATS], m[m >= LEAST_REPEATS]
+        kind = np.repeat(["all", "anchor", "word"], [1, len(anchors), len(common)])
+        keys = np.concatenate([np.zeros(1, np.uint64), anchors, common]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(keys), pa.array(np.concatenate([[len(key)], n * SAMPLED, m]))], ["kind", "key", "n"])
 
 
-def _spread(hot):
+def _coded(words: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """16-bit codes of word hashes: places in the sorted array ``common``, or ``RARE``."""
+    at = np.searchsorted(common, words)
+    known = np.r_[common, np.uint64(0)][at] == words
+    return np.where(known & (at < len(common)), at, RARE).astype(np.uint16)
+
+
+def _binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    places = (np.r_[0, np.cumsum(sizes)] * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(places), pa.py_buffer(values)])
+
+
+def _spread(hot, common, part):
     def run(batches):
         for rows in bounded(batches):
             words, row, _, first, windows, segment, key = segments(rows.column("text"), hot.value)
+            codes = _coded(words, common.value)
+            rare_before = np.r_[0, np.cumsum(codes == RARE)]
             doc = rows.column("doc_id").to_numpy()[row]
-            order = np.lexsort((doc, segment))
+            own = np.flatnonzero(mixed(key) % np.uint64(PASSES) == part)
+            order = own[np.lexsort((doc[own], segment[own]))]
             new = np.flatnonzero(np.r_[True, np.diff(segment[order]) != 0][: len(order)])
             one, last = order[new], order[np.r_[new[1:], len(order)][: len(new)] - 1]
             size = windows[one] + WINDOW - 1
             ends = np.cumsum(size)
-            ids = words[np.repeat(first[one] - ends + size, size) + np.arange(size.sum())].astype(np.uint32)
-            places = pa.py_buffer((np.r_[0, ends] * 4).astype(np.int32))
-            binary = pa.Array.from_buffers(pa.binary(), len(one), [None, places, pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in (key[one], segment[one], doc[one], doc[last])), binary], ["key", "segment", "low", "high", "words"])
+            at = np.repeat(first[one] - ends + size, size) + np.arange(size.sum())
+            rare = words[at[codes[at] == RARE]]
+            coded = _binary(codes[at], size), _binary(rare, rare_before[first[one] + size] - rare_before[first[one]])
+            yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in (key[one], doc[one], doc[last])), *coded], ["key", "low", "high", "codes", "rare"])
 
     return run
 
@@ -162,28 +189,39 @@ def earliest(words: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> np.ndarr
     return out
 
 
-def _shard(batches):
-    """For each segment that several documents may share, the first holder of each window."""
-    batches = list(batches)
-    if not sum(b.num_rows for b in batches):
-        return
-    table = pa.Table.from_batches(batches)
-    key, segment, low, high = (table.column(c).to_numpy() for c in ("key", "segment", "low", "high"))
-    _, group, n = np.unique(key, return_inverse=True, return_counts=True)
-    kept = np.flatnonzero((n[group] > 1) | (low < high))
-    if not len(kept):
-        return
-    # Copies of a segment from several tasks become one.
-    order = kept[np.lexsort((low[kept], segment[kept]))]
-    one = np.flatnonzero(np.r_[True, np.diff(segment[order]) != 0])
-    latest, order = np.maximum.reduceat(high[order], one), order[one]
-    data, offsets = flat_text(table.column("words").take(pa.array(order)).combine_chunks())
-    sizes = np.diff(offsets) // 4
-    firsts = earliest(np.frombuffer(data.tobytes(), np.uint32), sizes, low[order])
-    ends = np.cumsum(sizes - WINDOW + 1)
-    useful = np.minimum.reduceat(firsts, np.r_[0, ends[:-1]]) < latest
-    lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(firsts))
-    yield from pa.table({"segment": segment[order], "firsts": lists}).filter(pa.array(useful)).to_batches(max_chunksize=10_000)
+def _shard(common):
+    def run(batches):
+        """For each segment that several documents may share, the first holder of each window."""
+        batches = list(batches)
+        if not sum(b.num_rows for b in batches):
+            return
+        table = pa.Table.from_batches(batches)
+        key, low, high = (table.column(c).to_numpy() for c in ("key", "low", "high"))
+        _, group, n = np.unique(key, return_inverse=True, return_counts=True)
+        kept = np.flatnonzero((n[group] > 1) | (low < high))
+        if not len(kept):
+            return
+        table, low, high = table.take(pa.array(kept)), low[kept], high[kept]
+        codes, offsets = flat_text(table.column("codes").combine_chunks())
+        codes, ends = np.frombuffer(codes.tobytes(), np.uint16), offsets[1:] // 2
+        words = np.r_[common.value, np.zeros(RARE + 1 - len(common.value), np.uint64)][codes]
+        words[codes == RARE] = np.frombuffer(flat_text(table.column("rare").combine_chunks())[0].tobytes(), np.uint64)
+        sizes = np.diff(offsets) // 2
+        segment = span_hashes(words, ends - sizes, ends).view(np.int64)
+        # Copies of a segment from several tasks become one.
+        order = np.lexsort((low, segment))
+        one = np.flatnonzero(np.r_[True, np.diff(segment[order]) != 0])
+        latest, order = np.maximum.reduceat(high[order], one), order[one]
+        starts, sizes = (ends - sizes)[order], sizes[order]
+        ends = np.cumsum(sizes)
+        words = words[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
+        firsts = earliest(words, sizes, low[order])
+        ends = np.cumsum(sizes - WINDOW + 1)
+        useful = np.minimum.reduceat(firsts, np.r_[0, ends[:-1]]) < latest
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(firsts))
+        yield from pa.table({"segment": segment[order], "firsts": lists}).filter(pa.array(useful)).to_batches(max_chunksize=10_000)
+
+    return run
 
 
 def _places(hot):
@@ -216,15 +254,21 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and ``kept``, the words left joined by single spaces."""
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     known = docs.where("doc_id is not null")
-    crowds = known.select("text").mapInArrow(_crowds, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
-    total = crowds.where("key is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    often = crowds.where("key is not null").where(F.col("n") > max(1000, total // HOT_SHARE)).select("key").collect()  # HOT_SHARE rows at most
-    hot = spark.sparkContext.broadcast(np.array([r.key for r in often], np.int64).view(np.uint64))
-
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // SEGMENTS_PER_SHARD))
-    spread = known.select("doc_id", "text").mapInArrow(_spread(hot), "key long, segment long, low long, high long, words binary")
-    path = scratch_path(spark, "passages")
-    spread.repartition(shards, "key").mapInArrow(_shard, "segment long, firsts array<long>").write.parquet(path)
+    crowds = known.select("doc_id", "text").mapInArrow(_crowds, "kind string, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint()
+    total = crowds.where("kind = 'all'").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    often = crowds.where("kind = 'anchor'").where(F.col("n") > HOT_SEGMENTS).select("key")
+    words = crowds.where("kind = 'word'").orderBy(F.desc("n"), "key").limit(RARE).select("key")
+    hot, common = (spark.sparkContext.broadcast(np.sort(np.array([r.key for r in t.collect()], np.int64).view(np.uint64))) for t in (often, words))
+
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // (PASSES * SEGMENTS_PER_SHARD)))
+    path, before = scratch_path(spark, "passages"), spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        for part in range(PASSES):
+            spread = known.select("doc_id", "text").mapInArrow(_spread(hot, common, part), "key long, low long, high long, codes binary, rare binary")
+            spread.repartition(shards, "key").mapInArrow(_shard(common), "segment long, firsts array<long>").write.mode("append").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     shared = spark.read.schema("segment long, firsts array<long>").parquet(path)
 
     places = known.mapInArrow(_places(hot), "doc_id long, text_key long, place int, segment long")

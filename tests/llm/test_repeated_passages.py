@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from leadlens.llm import repeated_passages
 from leadlens.llm.repeated_passages import WINDOW, without_repeats
 
 
@@ -33,7 +34,8 @@ def test_equals_a_dictionary_of_all_windows(spark):
     assert sorted(map(tuple, without_repeats(spark, docs).collect())) == _plain(rows)
 
 
-def test_crowded_passages_travel_alone(spark):
+def test_crowded_passages_travel_alone(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "HOT_SEGMENTS", 1000)
     words = " ".join(f"w{i}" for i in range(30))
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("own"), "id", F.lit(f" {words}")).alias("text"))
     found = without_repeats(spark, docs).groupBy("n_words", "n_removed").count().collect()
