@@ -35,7 +35,7 @@ CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 HOT_SEGMENTS = 400_000
 SAMPLED = 64  # one in so many segments is counted to find hot anchors
 RARE = 65_535  # code of a word without a code; so many words have one
-LEAST_REPEATS = 4  # within a stretch of text, for a word to be counted as common
+LEAST_REPEATS = 2  # among a quarter of the words in a stretch of text, for a word to be counted as common
 SEGMENTS_PER_SHARD = 400_000
 SEARCHED_AT_ONCE = 1 << 18
 
@@ -69,7 +69,7 @@ def _crowds(batches):
         words, row, place, *_, key = segments(rows.column("text"), np.zeros(0, np.uint64))
         doc = rows.column("doc_id").to_numpy()[row].view(np.uint64)
         anchors, n = np.unique(key[mixed(mixed(doc) + place.view(np.uint64)) % np.uint64(SAMPLED) == 0], return_counts=True)
-        common, m = np.unique(words, return_counts=True)
+        common, m = np.unique(words[::4], return_counts=True)  # every fourth word shows which are common
         common, m = common[m >= LEAST_REPEATS], m[m >= LEAST_REPEATS]
         kind = np.repeat(["all", "anchor", "word"], [1, len(anchors), len(common)])
         keys = np.concatenate([np.zeros(1, np.uint64), anchors, common]).view(np.int64)
@@ -109,6 +109,29 @@ def _spread(hot, common, part):
     return run
 
 
+def _suffix_order(text: np.ndarray) -> np.ndarray:
+    """Sorted places of all suffixes; only those that are still tied are sorted again."""
+    bits = int(text.max()).bit_length()
+    width = max(1, 63 // max(bits, 1))  # so many symbols fit in one number
+    padded = np.r_[text, np.zeros(width, np.int64)]
+    key = text
+    for k in range(1, width):
+        key = key << bits | padded[k : k + len(text)]
+    order = np.argsort(key)
+    key, tied = key[order], np.arange(len(text))
+    rank = np.zeros(len(text) + 1, np.int64)  # place of the first suffix of a tie; the last entry stands for the end
+    while len(tied):
+        new = np.r_[True, key[1:] != key[:-1]]
+        rank[order[tied]] = tied[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))]
+        tied = tied[~(new & np.r_[new[1:], True])]
+        some = order[tied]
+        key = rank[some] * (len(text) + 1) + rank[np.minimum(some + width, len(text))]
+        by_key = np.argsort(key)
+        order[tied], key = some[by_key], key[by_key]
+        width *= 2
+    return order
+
+
 class WordIndex:
     """FM-index of many short word sequences: which of them hold a given window."""
 
@@ -120,13 +143,7 @@ class WordIndex:
         inside = np.ones(len(text), bool)
         inside[ends] = False
         text[ends], text[inside] = np.arange(many), codes + many
-        order, rank, width = np.argsort(text, kind="stable"), text, 1
-        while width <= sizes.max():
-            pair = rank * (len(text) + many + len(self.alphabet)) + np.r_[rank[width:], np.zeros(min(width, len(rank)), np.int64)][: len(rank)]
-            order = np.argsort(pair, kind="stable")
-            rank = np.empty_like(pair)
-            rank[order] = np.cumsum(np.r_[0, np.diff(pair[order]) != 0])
-            width *= 2
+        order = _suffix_order(text)
         self.owner = np.searchsorted(ends, order)
         self.text = np.where(inside, text - many + 1, 0)
         self.before = np.r_[0, np.cumsum(np.bincount(self.text, minlength=len(self.alphabet) + 1))]
