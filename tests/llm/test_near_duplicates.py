@@ -46,3 +46,17 @@ def test_recall_against_all_pairs(spark):
     assert all(top(i) == top(c) for i, c in found.items())
     assert sum(found[a] == found[b] for a, b in links) >= 0.99 * len(links)
     assert near_duplicates.near_duplicates(spark, docs.where("false")).count() == 0
+
+
+def test_no_link_in_a_large_group_is_lost(spark, monkeypatch):
+    """Each made-up page is like one other page only, among many that share most of their words."""
+    random.seed(5)
+    word = lambda: "".join(random.choices("abcdefghij", k=6))
+    template = [word() for _ in range(150)]
+    pages = [template + [word() for _ in range(30)] for _ in range(150)]
+    texts = [" ".join(page) for page in pages] + [" ".join([*page, "more", "words"]) for page in pages]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for unit in (near_duplicates.UNIT, 40 * near_duplicates.SHORT):  # in one task, and dealt over several
+        monkeypatch.setattr(near_duplicates, "UNIT", unit)
+        found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(spark, docs).collect()}
+        assert found == {i: i % 150 for i in range(300)}
