@@ -117,3 +117,17 @@ def test_replaced_files_lead_to_a_new_fit(spark, small_dir, tmp_path):
     half.to_parquet(tmp_path / "crm_lead_timeline.parquet", coerce_timestamps="us")
     after = scoring.fit_models(spark, str(tmp_path), trees=2)
     assert 0 < after.features.count() <= 200 < before.features.count()
+
+
+def test_training_passes_over_few_parts(spark, monkeypatch):
+    """Rows spread over many small partitions are trained on in one part for each core, or more if large."""
+    numbers = [F.col("id").cast("double").alias(c) for c in ops.NUMERIC_FEATURES]
+    names = [F.lit("a").alias(c) for c in ops.CATEGORICAL_FEATURES]
+    key = F.col("id").cast("string").alias("prospect_id")
+    rows = spark.range(0, 400, 1, 40).select(key, F.col("id").alias("lead_number"), *numbers, *names, (F.col("id") % 2).cast("int").alias(ops.LABEL), F.lit("train").alias("split"))
+    layout = ops.FeatureLayout([ops.NumericStats(c, 0.0, 0.0, 1.0) for c in ops.NUMERIC_FEATURES], [])
+    for size, parts in ((500_000, spark.sparkContext.defaultParallelism), (20, 20)):
+        monkeypatch.setattr(ops, "ROWS_PER_PART", size, raising=False)
+        vectors = scoring.FittedModels(rows, rows, layout, trees=1, seed=1).train_vec
+        assert vectors.rdd.getNumPartitions() == parts
+        assert vectors.count() == 400
