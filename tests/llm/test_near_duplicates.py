@@ -49,13 +49,12 @@ def test_recall_against_all_pairs(spark):
 
 
 def test_no_link_in_a_large_group_is_lost(spark, monkeypatch):
-    """Each made-up page is like one other page only, among many that share most of their words."""
+    """Each made-up page is a near duplicate of one other only, among many that are almost as close."""
     random.seed(5)
-    word = lambda: "".join(random.choices("abcdefghij", k=6))
-    template = [word() for _ in range(150)]
-    pages = [template + [word() for _ in range(30)] for _ in range(150)]
-    texts = [" ".join(page) for page in pages] + [" ".join([*page, "more", "words"]) for page in pages]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = lambda n: ["".join(random.choices("abcdefghij", k=6)) for _ in range(n)]
+    template = words(435)
+    pages = [template + words(19) for _ in range(150)]
+    docs = spark.createDataFrame([(i, " ".join(pages[i % 150] + words(46))) for i in range(300)], "doc_id long, text string")
     for unit in (near_duplicates.UNIT, 40 * near_duplicates.SHORT):  # in one task, and dealt over several
         monkeypatch.setattr(near_duplicates, "UNIT", unit)
         found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(spark, docs).collect()}
