@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import quality
 from leadlens.operators.warehouse import public_staged, validate
+from leadlens.plans import load
 from leadlens.plans.load import run_load, staged
 from leadlens.sources.extracts import read_extracts
 from leadlens.sources.warehouse_io import committed_versions, read_warehouse
@@ -106,3 +107,17 @@ def test_campaign_day_repeats(spark):
     assert [(r["date_key"], r["impressions"]) for r in loaded] == [(20260105, 10)]
     rules = sorted(r["rule"] for r in refused(annotated, "fact_spend").collect())
     assert rules == ["clicks_exceed_impressions"] + ["duplicate_campaign_day"] * 3
+
+
+def test_leads_are_cleaned_once(spark, small_dir, monkeypatch):
+    """Courses, touches and the defect log read the staged facts, not the extracts again."""
+    read = []
+
+    def log(src, stg):
+        wh = stg.warehouse
+        read.extend(f for t in (wh.dim_course, wh.fact_leads, wh.fact_touchpoints) for f in t.inputFiles())
+        return quality.load_quality_log(src, stg)
+
+    monkeypatch.setattr(load, "load_quality_log", log)
+    run_load(spark, read_extracts(spark, small_dir), tempfile.mkdtemp(prefix="leadlens-wh-"))
+    assert read and all("/staging-" in f for f in read)
