@@ -54,8 +54,8 @@ def _shapley(value: float, kept: list[float]) -> np.ndarray:
     return value * table
 
 
-def read_leaves(spark: SparkSession, model_path: str, tree_weights: list[float], layout: FeatureLayout) -> tuple[list[Leaf], float]:
-    """All leaves of a stored boosted model, and the expected log-odds without any feature."""
+def read_leaves(spark: SparkSession, model_path: str, tree_weights: list[float], layout: FeatureLayout) -> tuple[list[list[Leaf]], float]:
+    """The leaves of each tree of a stored boosted model, and the expected log-odds without any feature."""
     slot_feature = {i: FEATURES.index(s.feature) for i, s in enumerate(layout.stats)}
     slot_feature |= {index: FEATURES.index(feature) for feature, _, index, _ in layout.encoding}
     trees: dict[int, dict] = {}
@@ -70,7 +70,7 @@ def read_leaves(spark: SparkSession, model_path: str, tree_weights: list[float],
             value = 2 * weight * node.prediction  # Spark's log-odds are twice the trees' sum
             base += value * float(np.prod(list(kept.values())))
             if kept:
-                leaves.append(Leaf(turns, list(kept), _shapley(value, list(kept.values()))))
+                leaves[-1].append(Leaf(turns, list(kept), _shapley(value, list(kept.values()))))
             return
         slot = node.split.featureIndex
         feature = slot_feature[slot]
@@ -80,24 +80,35 @@ def read_leaves(spark: SparkSession, model_path: str, tree_weights: list[float],
             walk(nodes, child, weight, [*turns, turn], kept | {feature: kept.get(feature, 1.0) * share})
 
     for tree, nodes in sorted(trees.items()):
+        leaves.append([])
         walk(nodes, 0, tree_weights[tree], [], {})
     return leaves, base
 
 
-def contributions(x: np.ndarray, leaves: list[Leaf]) -> np.ndarray:
-    """Shapley values of all features for each row of model vectors."""
+def contributions(x: np.ndarray, trees: list[list[Leaf]]) -> np.ndarray:
+    """Shapley values of all features for each row of model vectors.
+
+    Rows that take the same turns everywhere in a tree share its values, worked out once.
+    """
     out = np.zeros((len(x), len(FEATURES)))
-    turned: dict[tuple[int, float], np.ndarray] = {}
-    for leaf in leaves:
-        met = {f: np.ones(len(x), bool) for f in leaf.features}
-        for feature, slot, threshold, left in leaf.turns:
-            if (slot, threshold) not in turned:
-                turned[slot, threshold] = x[:, slot] <= threshold
-            met[feature] &= turned[slot, threshold] == left
-        pattern = np.zeros(len(x), np.int64)
-        for i, feature in enumerate(leaf.features):
-            pattern |= met[feature].astype(np.int64) << i
-        out[:, leaf.features] += leaf.values[pattern]
+    columns = np.ascontiguousarray(x.T)
+    for leaves in trees:
+        turns = {(slot, threshold) for leaf in leaves for _, slot, threshold, _ in leaf.turns}
+        bit = {turn: i for i, turn in enumerate(sorted(turns))}
+        code = np.zeros(len(x), np.int64)
+        for (slot, threshold), i in bit.items():
+            code |= (columns[slot] <= threshold).astype(np.int64) << i
+        codes, row = np.unique(code, return_inverse=True)
+        values = np.zeros((len(codes), len(FEATURES)))
+        for leaf in leaves:
+            met = {f: np.ones(len(codes), bool) for f in leaf.features}
+            for feature, slot, threshold, left in leaf.turns:
+                met[feature] &= (codes >> bit[slot, threshold] & 1) == left
+            pattern = np.zeros(len(codes), np.int64)
+            for i, feature in enumerate(leaf.features):
+                pattern |= met[feature].astype(np.int64) << i
+            values[:, leaf.features] += leaf.values[pattern]
+        out += values[row]
     return out
 
 
