@@ -110,7 +110,7 @@ def test_new_leads_are_scored_from_the_stored_files(spark, small_dir, monkeypatc
 
 def test_replaced_files_lead_to_a_new_fit(spark, small_dir, tmp_path):
     for name in schemas.EXTRACTS:
-        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
     before = scoring.fit_models(spark, str(tmp_path), trees=2)
     assert scoring.fit_models(spark, str(tmp_path), trees=2) is before
     half = spark.read.parquet(f"{small_dir}/crm_lead_timeline.parquet").limit(200).toPandas()
@@ -131,3 +131,12 @@ def test_training_passes_over_few_parts(spark, monkeypatch):
         vectors = scoring.FittedModels(rows, rows, layout, trees=1, seed=1).train_vec
         assert vectors.rdd.getNumPartitions() == parts
         assert vectors.count() == 400
+
+
+def test_no_task_trains_on_more_than_a_hundred_thousand_rows(spark):
+    n = 100_000 * spark.sparkContext.defaultParallelism + 1
+    numbers = [F.lit(1.0).alias(c) for c in ops.NUMERIC_FEATURES]
+    names = [F.lit("a").alias(c) for c in ops.CATEGORICAL_FEATURES]
+    rows = spark.range(n).select(F.col("id").cast("string").alias("prospect_id"), F.col("id").alias("lead_number"), *numbers, *names, F.lit(1).alias(ops.LABEL))
+    layout = ops.FeatureLayout([ops.NumericStats(c, 0.0, 0.0, 1.0) for c in ops.NUMERIC_FEATURES], [])
+    assert ops.training_vectors(rows, layout).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism + 1
