@@ -140,3 +140,11 @@ def test_no_task_trains_on_more_than_a_hundred_thousand_rows(spark):
     rows = spark.range(n).select(F.col("id").cast("string").alias("prospect_id"), F.col("id").alias("lead_number"), *numbers, *names, F.lit(1).alias(ops.LABEL))
     layout = ops.FeatureLayout([ops.NumericStats(c, 0.0, 0.0, 1.0) for c in ops.NUMERIC_FEATURES], [])
     assert ops.training_vectors(rows, layout).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism + 1
+
+
+def test_reports_read_stored_leads_and_scores(spark, fitted):
+    """Neither the features nor the holdout scores are worked out again for each report."""
+    assert len(fitted.train_vec.first()["features"].indices) <= 9
+    for stored in (fitted.features, fitted.gbt_holdout, fitted.logistic_holdout):
+        assert "UDF" not in stored._jdf.queryExecution().toString() and not stored.inputFiles()
+    assert fitted.gbt_holdout.count() == fitted.logistic_holdout.count() == fitted.test_vec.count()
