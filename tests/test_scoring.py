@@ -148,3 +148,12 @@ def test_reports_read_stored_leads_and_scores(spark, fitted):
     for stored in (fitted.features, fitted.gbt_holdout, fitted.logistic_holdout):
         assert "UDF" not in stored._jdf.queryExecution().toString() and not stored.inputFiles()
     assert fitted.gbt_holdout.count() == fitted.logistic_holdout.count() == fitted.test_vec.count()
+
+
+def test_a_fit_cleans_leads_once(spark, small_dir):
+    """Features and the list of courses come from one stored copy of the cleaned leads."""
+    stored = ops.scoring_features(scoring._stored_leads(spark, small_dir))
+    assert not [f for f in stored.inputFiles() if "crm_lead_timeline" in f or "leads_raw" in f]
+    plain = scoring.scoring_features(spark, small_dir)
+    assert stored.count() == plain.count() > 0
+    assert stored.exceptAll(plain).isEmpty()
